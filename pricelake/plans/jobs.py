@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import aggregates as A
 from pricelake.operators import history as H
+from pricelake.operators import reports as R
 from pricelake.operators import series as S
 from pricelake.sources.tables import read_table
 
@@ -122,3 +123,60 @@ def category_product_names(spark, root):
 
 def category_distribution(spark, root):
     return A.category_distribution(_t(spark, root, "products"), _t(spark, root, "categories"))
+
+
+# --- dashboard reports -----------------------------------------------------------
+
+def products_with_category(spark, root):
+    return R.products_with_category(_t(spark, root, "products"), _t(spark, root, "categories"))
+
+
+def prices_with_competitor(spark, root):
+    return R.prices_with_competitor(_ph(spark, root), _t(spark, root, "competitors"))
+
+
+def filter_by_category(spark, root):
+    return R.filter_by_category(_t(spark, root, "products"), _t(spark, root, "categories"))
+
+
+def filter_by_competitor(spark, root):
+    return R.filter_by_competitor(_ph(spark, root), _t(spark, root, "competitors"))
+
+
+def prices_for_products(spark, root):
+    return R.prices_for_products(_ph(spark, root), _t(spark, root, "products"), _t(spark, root, "categories"))
+
+
+def competitor_comparison(spark, root):
+    return R.competitor_comparison(_ph(spark, root), _t(spark, root, "products"),
+                                   _t(spark, root, "categories"), _t(spark, root, "competitors"))
+
+
+def search_products(spark, root):
+    return R.search_products(_t(spark, root, "products"))
+
+
+def product_price_series(spark, root):
+    """Price series of the product behind the newest observation."""
+    products, history = _t(spark, root, "products"), _ph(spark, root)
+    names = R.most_recently_priced_name(products, history).collect()
+    name = names[0]["name"] if names else ""
+    return R.product_price_series(products, history, _t(spark, root, "competitors"), name)
+
+
+def kpi_summary(spark, root):
+    return R.kpi_summary(_t(spark, root, "products"), _t(spark, root, "categories"),
+                         _t(spark, root, "competitors"), _ph(spark, root), _t(spark, root, "price_alerts"))
+
+
+def filter_options(spark, root):
+    return R.filter_options(_t(spark, root, "products"), _t(spark, root, "categories"),
+                            _t(spark, root, "competitors"), _ph(spark, root))
+
+
+def alerts_feed(spark, root):
+    return R.alerts_feed(_t(spark, root, "price_alerts"))
+
+
+def run_history(spark, root):
+    return R.run_history(_t(spark, root, "scrape_runs"), _t(spark, root, "competitors"))
