@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake import session
 from pricelake.operators import aggregates as A
+from pricelake.operators import attributes as X
 from pricelake.operators import history as H
 from pricelake.operators import reports as R
 from pricelake.operators import series as S
@@ -180,3 +182,53 @@ def alerts_feed(spark, root):
 
 def run_history(spark, root):
     return R.run_history(_t(spark, root, "scrape_runs"), _t(spark, root, "competitors"))
+
+
+# --- product attribute documents --------------------------------------------------
+
+def _products(spark, root):
+    session.json_settings(spark)
+    return _t(spark, root, "products")
+
+
+def json_extract_text(spark, root):
+    return X.json_extract_text(_products(spark, root))
+
+
+def json_extract_array(spark, root):
+    return X.json_extract_array(_products(spark, root))
+
+
+def json_contains(spark, root):
+    return X.json_contains(_products(spark, root))
+
+
+def json_explode_specs(spark, root):
+    return X.json_explode_specs(_products(spark, root))
+
+
+def json_flatten_typed(spark, root):
+    return X.json_flatten_typed(_products(spark, root))
+
+
+def json_path_equals(spark, root):
+    return X.json_path_equals(_products(spark, root))
+
+
+def json_keys(spark, root):
+    return X.json_keys(_products(spark, root))
+
+
+def json_length(spark, root):
+    return X.json_length(_products(spark, root))
+
+
+def json_search(spark, root):
+    return X.json_search(_products(spark, root))
+
+
+def json_brand_column(spark, root):
+    """Write the catalog with a materialised ``brand`` column; return its key columns."""
+    out = session.new_output_dir(spark, "products_with_brand")
+    X.with_brand(_products(spark, root)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("id", "sku", "name", "brand")

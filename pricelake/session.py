@@ -34,9 +34,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    json_settings(spark)
     return spark
 
 
+def json_settings(spark: SparkSession) -> None:
+    """Read JSON documents with repeated keys the way most producers mean
+    them: the last value wins instead of the whole document failing."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
