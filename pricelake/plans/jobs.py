@@ -9,6 +9,7 @@ DataFrame; jobs that must persist something write it under the lake folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake import session
 from pricelake.operators import aggregates as A
@@ -16,6 +17,8 @@ from pricelake.operators import attributes as X
 from pricelake.operators import history as H
 from pricelake.operators import reports as R
 from pricelake.operators import series as S
+from pricelake.sources import feeds as FD
+from pricelake.sources import records as Rec
 from pricelake.sources.tables import read_table
 
 
@@ -232,3 +235,120 @@ def json_brand_column(spark, root):
     out = session.new_output_dir(spark, "products_with_brand")
     X.with_brand(_products(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("id", "sku", "name", "brand")
+
+
+# --- feeds and records ------------------------------------------------------------
+
+def _payloads(spark, root):
+    session.json_settings(spark)
+    return _t(spark, root, "feed_payloads")
+
+
+def _records(spark, root):
+    session.json_settings(spark)
+    return _t(spark, root, "scraped_records")
+
+
+def _write_and_read(spark, df: DataFrame, name: str) -> DataFrame:
+    out = session.new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def scan_feed_payloads(spark, root):
+    return FD.scan_feed_payloads(_payloads(spark, root))
+
+
+def parse_flat_feed(spark, root):
+    return FD.parse_flat_feed(_payloads(spark, root))
+
+
+def parse_rich_feed(spark, root):
+    return FD.parse_rich_feed(_payloads(spark, root))
+
+
+def parse_rejects(spark, root):
+    """Quarantine rejected feed items, then return them."""
+    return _write_and_read(spark, FD.parse_rejects(_payloads(spark, root)), "quarantine_items")
+
+
+def scan_seed_catalog(spark, root):
+    return FD.scan_seed_catalog(_payloads(spark, root)).drop("fetched_at")
+
+
+def select_sources(spark, root):
+    return FD.select_sources(_payloads(spark, root))
+
+
+def stock_from_availability(spark, root):
+    items = FD.feed_items(_payloads(spark, root), FD.RICH).where(F.col("_reject").isNull())
+    availability = FD.J.text(FD.J.at(F.col("_item"), "$.availabilityStatus"))
+    return items.select("payload_id", "position", availability.alias("availability"),
+                        FD.C.stock_from_availability(availability).alias("in_stock"))
+
+
+def compact_mapping(item, source):
+    """A competitor that only sends id, title, price, category, stock status and brand."""
+    def g(path):
+        return FD.J.at(item, path)
+    status = FD.J.text(g("$.availabilityStatus"))
+    return {
+        "source_id": FD.id_text(g("$.id")),
+        "name": FD.J.text(g("$.title")),
+        "price": FD.price_number(g("$.price")),
+        "currency": F.lit(None).cast("string"),
+        "category": FD.J.text(g("$.category")),
+        "in_stock": FD.C.stock_from_availability(status),
+        "description": F.lit(None).cast("string"),
+        "image_url": F.lit(None).cast("string"),
+        "attributes": F.to_json(F.struct(FD.J.text(g("$.brand")).alias("brand"))),
+    }
+
+
+def custom_feed(spark, root):
+    """Load-ready rows from rich payloads read through a caller-defined mapping.
+
+    Only the mapping is new; defaults, validation and transformation are the
+    ones every feed uses.
+    """
+    spec = FD.FeedSpec("rich", "wrapped", compact_mapping)
+    recs = FD.parse_feed(_payloads(spark, root), spec).select(
+        F.col("payload_id").alias("batch_id"), F.col("position").cast("long").alias("seq"), "source",
+        F.col("fetched_at").alias("scraped_at"), *FD.RECORD_COLUMNS)
+    return Rec.transform(Rec.conform(recs))
+
+
+def conform_records(spark, root):
+    return Rec.conform_records(_records(spark, root))
+
+
+def validate_records(spark, root):
+    """Quarantine rejected records, then return every record's verdict."""
+    verdicts = Rec.validate_records(_records(spark, root))
+    rejected = _records(spark, root).join(verdicts.where("reject_reason IS NOT NULL"), Rec.RECORD_KEY)
+    _write_and_read(spark, rejected.dropDuplicates(Rec.RECORD_KEY), "quarantine_records")
+    return verdicts
+
+
+def transform_records(spark, root):
+    return Rec.transform_records(_records(spark, root))
+
+
+def normalize_name(spark, root):
+    return Rec.normalize_name(_records(spark, root))
+
+
+def generate_sku(spark, root):
+    return Rec.generate_sku(_records(spark, root))
+
+
+def clean_price(spark, root):
+    return Rec.clean_price(_records(spark, root))
+
+
+def normalize_category(spark, root):
+    return Rec.normalize_category(_records(spark, root))
+
+
+def clean_attributes(spark, root):
+    return Rec.clean_attributes_of(_records(spark, root))
