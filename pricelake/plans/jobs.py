@@ -15,7 +15,10 @@ from pricelake import session
 from pricelake.operators import aggregates as A
 from pricelake.operators import attributes as X
 from pricelake.operators import history as H
+from pricelake.operators import merge as M
 from pricelake.operators import reports as R
+from pricelake.plans import load as L
+from pricelake.plans.lake import Lake
 from pricelake.operators import series as S
 from pricelake.sources import feeds as FD
 from pricelake.sources import records as Rec
@@ -352,3 +355,137 @@ def normalize_category(spark, root):
 
 def clean_attributes(spark, root):
     return Rec.clean_attributes_of(_records(spark, root))
+
+
+# --- merges and loads ---------------------------------------------------------------
+
+def new_lake(spark, root) -> Lake:
+    """A fresh lake folder layered over the tables in ``root``."""
+    session.json_settings(spark)
+    return Lake(spark, session.new_output_dir(spark, "lake"), base=root)
+
+
+def _batch(spark, root):
+    return Rec.transform_records(_records(spark, root))
+
+
+def ensure_competitors(spark, root):
+    lake = new_lake(spark, root)
+    table = M.ensure_competitors(lake.read("competitors"), M.feed_source_names(_payloads(spark, root)))
+    lake.replace("competitors", table)
+    return table.select("name", "base_url", "is_new")
+
+
+def ensure_categories(spark, root):
+    lake = new_lake(spark, root)
+    names = _batch(spark, root).select(F.col("category").alias("name"))
+    table = M.ensure_categories(lake.read("categories"), names)
+    lake.replace("categories", table)
+    return table.select("name", "is_new")
+
+
+def upsert_competitors(spark, root):
+    lake = new_lake(spark, root)
+    names = M.feed_source_names(_payloads(spark, root))
+    pairs = names.withColumn("base_url", M.stand_in_base_url(F.col("name")))
+    table = M.upsert_competitors(lake.read("competitors"), pairs)
+    lake.replace("competitors", table)
+    return table.select("name", "base_url", "is_new")
+
+
+def _upsert(spark, root, mode):
+    lake = new_lake(spark, root)
+    catalog = M.upsert_catalog(lake.read("products"), lake.read("categories"), lake.read("competitors"),
+                               _batch(spark, root), mode, _slices(spark))
+    staged = lake.stage("catalog", catalog)
+    lake.replace("products", M.catalog_to_products(staged, lake.read("categories"), lake.read("competitors")))
+    return staged.select(*M.CATALOG_COLUMNS)
+
+
+def upsert_products(spark, root):
+    return _upsert(spark, root, "shallow")
+
+
+def upsert_products_patch(spark, root):
+    return _upsert(spark, root, "patch")
+
+
+def bulk_upsert_products(spark, root):
+    return _upsert(spark, root, "bulk")
+
+
+def append_prices(spark, root):
+    lake = new_lake(spark, root)
+    rows = lake.stage("append_prices", M.append_prices(_ph(spark, root), _t(spark, root, "products"),
+                                                       _t(spark, root, "competitors"), _batch(spark, root)))
+    ids = (rows.join(_t(spark, root, "products").select("sku", F.col("id").alias("product_id"))
+                     .dropDuplicates(["sku"]), "sku")
+           .join(_t(spark, root, "competitors").select(F.col("name").alias("competitor_name"),
+                                                       F.col("id").alias("competitor_id")), "competitor_name"))
+    lake.append("price_history", L.next_ids(ids, _ph(spark, root)))
+    return rows
+
+
+def upsert_prices(spark, root):
+    return M.upsert_prices(_ph(spark, root), _t(spark, root, "products"), _t(spark, root, "competitors"),
+                           _batch(spark, root))
+
+
+def previous_observation(spark, root):
+    return M.previous_observation(_ph(spark, root), _t(spark, root, "products"), _t(spark, root, "competitors"),
+                                  _batch(spark, root), _slices(spark))
+
+
+def patch_attributes(spark, root):
+    lake = new_lake(spark, root)
+    patched = lake.stage("patched", M.patch_attributes(_products(spark, root),
+                                                       _t(spark, root, "attribute_patches"), _slices(spark)))
+    products = _products(spark, root)
+    updated = (products.join(patched.select("id", F.col("attributes").alias("_a"), F.col("updated_at").alias("_u")),
+                             "id", "left")
+               .withColumn("attributes", F.when(F.col("_u").isNotNull(), F.col("_a")).otherwise(F.col("attributes")))
+               .withColumn("updated_at", F.coalesce("_u", "updated_at")))
+    lake.replace("products", updated)
+    return patched
+
+
+def dedupe_price_history(spark, root):
+    """Write the deduplicated history and the removed rows; return the kept rows."""
+    lake = new_lake(spark, root)
+    history = _ph(spark, root)
+    kept = lake.stage("price_history_deduped", H.dedupe_price_history(history))
+    lake.stage("price_history_removed", history.join(kept.select("id"), "id", "left_anti"))
+    return kept
+
+
+def load_batch(spark, root):
+    result = L.load_records(new_lake(spark, root), _records(spark, root), _slices(spark))
+    return L.per_source(result)
+
+
+def load_stats(spark, root):
+    result = L.load_records(new_lake(spark, root), _records(spark, root), _slices(spark))
+    return L.per_batch(result)
+
+
+def run_totals(spark, root):
+    result = L.load_records(new_lake(spark, root), _records(spark, root), _slices(spark))
+    return L.run_totals(L.per_source(result))
+
+
+def ingest_feeds(spark, root):
+    return L.ingest_feeds(new_lake(spark, root), _payloads(spark, root), _slices(spark))
+
+
+def ingest_seed(spark, root):
+    return L.ingest_seed(new_lake(spark, root), _payloads(spark, root), _slices(spark))
+
+
+def run_ledger(spark, root):
+    """Write the running and final ledger events of every payload; return the ledger."""
+    lake = new_lake(spark, root)
+    payloads = lake.stage("payloads", FD.distinct_payloads(_payloads(spark, root)))
+    ledger = lake.stage("ledger", L.run_ledger(payloads, lake.read("competitors")))
+    lake.append("run_events", L._ledger_events(ledger, lake.read("competitors"), final=False))
+    lake.append("run_events", L._ledger_events(ledger, lake.read("competitors"), final=True))
+    return ledger
