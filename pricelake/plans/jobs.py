@@ -16,6 +16,9 @@ from pricelake.operators import aggregates as A
 from pricelake.operators import attributes as X
 from pricelake.operators import history as H
 from pricelake.operators import merge as M
+from pricelake.operators import quality as Q
+from pricelake.plans import sql as SQL
+from pricelake.sources import tables as TB
 from pricelake.operators import reports as R
 from pricelake.plans import load as L
 from pricelake.plans.lake import Lake
@@ -489,3 +492,38 @@ def run_ledger(spark, root):
     lake.append("run_events", L._ledger_events(ledger, lake.read("competitors"), final=False))
     lake.append("run_events", L._ledger_events(ledger, lake.read("competitors"), final=True))
     return ledger
+
+
+# --- tables, audits and SQL ---------------------------------------------------------
+
+def _stored(spark, root):
+    return {name: _t(spark, root, name) for name in
+            ("competitors", "categories", "products", "price_history", "price_alerts", "scrape_runs")}
+
+
+def scan_tables(spark, root):
+    return TB.scan_tables(spark, root)
+
+
+def write_tables(spark, root):
+    return TB.write_tables(_stored(spark, root), session.new_output_dir(spark, "tables"))
+
+
+def audit_constraints(spark, root):
+    return Q.audit_constraints(_stored(spark, root))
+
+
+def cascade_delete(spark, root):
+    """Delete the oldest product, the newest competitor and the first category."""
+    t = _stored(spark, root)
+    products = t["products"].agg(F.min("id").alias("id"))
+    competitors = t["competitors"].agg(F.max("id").alias("id"))
+    categories = t["categories"].agg(F.min("id").alias("id"))
+    new, report = Q.cascade_delete(t, products, competitors, categories)
+    target = session.new_output_dir(spark, "tables")
+    TB.write_tables(new, target).count()
+    return report
+
+
+def adhoc_sql(spark, root):
+    return SQL.adhoc_sql(spark, root, SQL.CATEGORY_PRICE_FLOOR, {"min_price": 10})

@@ -122,7 +122,7 @@ class Lake:
         root = os.path.join(self.path, name, "appends")
         out = df.select(*schema.fieldNames())
         if name == "price_history":
-            (out.withColumn(PARTITION_COLUMN, F.to_date("scraped_at"))
+            (out.withColumn(PARTITION_COLUMN, F.to_date("scraped_at")).hint("rebalance", PARTITION_COLUMN)
              .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(root))
         else:
             out.write.mode("append").parquet(root)

@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     for candidate in candidates:
         path = table_path(root, candidate)
         if _exists(spark, path):
-            return spark.read.schema(schema).parquet(path)
+            # A partitioned table adds its partition column; keep the declared ones.
+            return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
@@ -64,3 +65,37 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def write_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write the six tables under ``target`` (a new folder) and report what
+    landed: one row per table and partition with its row count.
+
+    ``price_history`` is partitioned by the calendar date of ``scraped_at``;
+    the other tables are unpartitioned. Each table is written once to its
+    own folder, so nothing a reader is reading is ever rewritten.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    reports = []
+    for name, df in tables.items():
+        schema = schemas.ALL[name]
+        out = df.select(*schema.fieldNames())
+        path = table_path(target, name)
+        if name == "price_history":
+            # Rebalance by date: few files per date, and AQE splits a heavy date.
+            (out.withColumn("scrape_date", F.to_date("scraped_at")).hint("rebalance", "scrape_date")
+             .write.mode("errorifexists").partitionBy("scrape_date").parquet(path))
+            back = spark.read.parquet(path)
+            reports.append(back.groupBy(F.col("scrape_date").alias("partition_date"))
+                           .agg(F.count(F.lit(1)).alias("row_count"))
+                           .select(F.lit(name).alias("table_name"), "partition_date", "row_count"))
+        else:
+            out.write.mode("errorifexists").parquet(path)
+            back = spark.read.schema(schema).parquet(path)
+            reports.append(back.agg(F.count(F.lit(1)).alias("row_count"))
+                           .select(F.lit(name).alias("table_name"), F.lit(None).cast("date").alias("partition_date"),
+                                   "row_count"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
