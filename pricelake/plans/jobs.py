@@ -19,6 +19,9 @@ from pricelake.operators import merge as M
 from pricelake.operators import quality as Q
 from pricelake.plans import sql as SQL
 from pricelake.sources import tables as TB
+from pricelake.streaming import alerts as SA
+from pricelake.streaming import ingest as SI
+from pricelake.streaming import latest as SL
 from pricelake.operators import reports as R
 from pricelake.plans import load as L
 from pricelake.plans.lake import Lake
@@ -527,3 +530,23 @@ def cascade_delete(spark, root):
 
 def adhoc_sql(spark, root):
     return SQL.adhoc_sql(spark, root, SQL.CATEGORY_PRICE_FLOOR, {"min_price": 10})
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def stream_latest_prices(spark, root):
+    """Run the latest-price stream over the landed price history."""
+    return SL.stream_latest_prices(spark, TB.table_path(root, "price_history"),
+                                   session.new_output_dir(spark, "stream_latest"))
+
+
+def stream_alerts(spark, root):
+    """Run the alert stream over the landed price history."""
+    return SA.stream_alerts(spark, TB.table_path(root, "price_history"),
+                            session.new_output_dir(spark, "stream_alerts"), _slices(spark))
+
+
+def stream_ingest(spark, root):
+    """Run the feed ingest stream over the landed payloads into a fresh lake."""
+    session.json_settings(spark)
+    return SI.stream_ingest(spark, TB.table_path(root, "feed_payloads"), new_lake(spark, root), _slices(spark))

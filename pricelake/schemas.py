@@ -55,6 +55,11 @@ SCRAPED_RECORDS = _schema(("batch_id", ID), ("seq", ID), ("source", T.StringType
 ATTRIBUTE_PATCHES = _schema(("patch_id", ID), ("product_id", ID), ("patch", T.StringType()),
                             ("issued_at", TS))
 
+def with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more column (``StructType.add`` mutates)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type, True)])
+
+
 # Canonical record after parsing a feed, before validation.
 CANONICAL_RECORD = _schema(("source_id", T.StringType()), ("name", T.StringType()),
                            ("price", T.DoubleType()), ("currency", T.StringType()),
