@@ -125,3 +125,39 @@ def normalize_category(records: DataFrame) -> DataFrame:
 
 def clean_attributes_of(records: DataFrame) -> DataFrame:
     return _per_record(records, clean_attributes(F.col("attributes"), F.col("description")), "attributes_json")
+
+
+# Reference SQL (DuckDB) for the record rules that SQL states exactly. The
+# character class lists the same whitespace as the column functions.
+_WS_SQL = (r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+CONFORM_RECORDS_SQL = """
+SELECT DISTINCT batch_id, seq, source, scraped_at, source_id, name, price, coalesce(currency, 'USD') AS currency,
+       coalesce(category, '') AS category, coalesce(in_stock, true) AS in_stock,
+       coalesce(description, '') AS description, coalesce(image_url, '') AS image_url,
+       coalesce(attributes, '{}') AS attributes
+FROM scraped_records
+"""
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT DISTINCT batch_id, seq,
+       CASE WHEN name IS NULL OR regexp_full_match(name, '{_WS_SQL}*') THEN 'blank_name'
+            WHEN price IS NULL OR isnan(price) OR isinf(price) OR price < 0 OR price > 99999999.99
+              THEN 'bad_price' END AS reject_reason
+FROM scraped_records
+"""
+
+NORMALIZE_NAME_SQL = f"""
+SELECT DISTINCT batch_id, seq,
+       trim(regexp_replace(name, '{_WS_SQL}+', ' ', 'g')) AS name_clean
+FROM scraped_records
+"""
+
+CLEAN_PRICE_SQL = """
+SELECT DISTINCT batch_id, seq,
+       CASE WHEN price IS NULL OR price < 0 THEN CAST(0 AS DECIMAL(10,2))
+            WHEN isnan(price) OR isinf(price) THEN NULL
+            ELSE TRY_CAST(printf('%.2f', price) AS DECIMAL(10,2)) END AS price_clean
+FROM scraped_records
+"""

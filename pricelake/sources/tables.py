@@ -99,3 +99,7 @@ def write_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+SCAN_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in schemas.STORED)
