@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake import session
 from pricelake.functions import columns as C
 from pricelake.operators import history as H
 
@@ -149,41 +150,62 @@ def _pick_rank(counts: DataFrame, part: list[str], order_col: str, targets: Data
     return chosen.withColumn(have, F.col(want) - (F.col("_cum") - F.col("_c"))).drop("_cum", "_c", want)
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Materialise a table of a few rows per category as a local frame, so
+    the next selection step starts from data rather than from a plan."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def price_quartiles(products: DataFrame, history: DataFrame) -> DataFrame:
     """Price quartile of every catalogued observation within its category.
 
     Rows of a category are ordered by price, product id and observation id
     and cut into four tiles (the first ``n mod 4`` tiles one row larger).
     Instead of sorting each category in one task, the three rows that end
-    tiles 1-3 are found by exact selection: counts per distinct price, then
-    per product at the chosen price, then the observation ids of that one
-    price and product. Every row is then tiled by comparing it with those
-    three boundary rows, through a join with three rows per category.
+    tiles 1-3 are found by exact selection:
+
+    1. observations are counted per (product, price) - a map-side combined
+       aggregate far smaller than the history - joined to the catalog and
+       checkpointed;
+    2. running counts over distinct prices pick each boundary's price, and
+       running counts over products at that price pick its product;
+    3. only the observations of those few (product, price) pairs are read
+       to pick the boundary observation id.
+
+    Every row is then tiled by comparing it with the three boundary rows of
+    its category, a broadcast of three rows per category. Each pick is
+    collected as a local frame of three rows per category.
     """
-    obs = catalogued_observations(products, history).withColumn("_g", F.struct("category_id"))
+    session.checkpoint_dir(history.sparkSession)
+    cats = products.select(F.col("id").alias("product_id"), F.struct("category_id").alias("_g"))
+    per_pair = (history.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_c"))
+                .join(cats, "product_id").checkpoint())
     g = ["_g"]
-    sizes = obs.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = per_pair.groupBy(*g).agg(F.sum("_c").alias("_n"))
     tiles = F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("_tile")
-    # Three targets per category: small by construction, as are the picks below.
-    targets = F.broadcast(
+    targets = _small(
         sizes.select(*g, "_n", tiles)
         .withColumn("_rank", F.col("_tile") * F.floor(F.col("_n") / 4) + F.least(F.col("_tile"), F.col("_n") % 4))
         .drop("_n"))
-    price_counts = obs.groupBy(*g, "price").agg(F.count(F.lit(1)).alias("_c"))
-    by_price = F.broadcast(_pick_rank(price_counts, g, "price", targets, "_rank", "_r1"))
-    at_price = obs.join(by_price.select(*g, "_tile", "price"), [*g, "price"])
-    product_counts = at_price.groupBy(*g, "_tile", "id").agg(F.count(F.lit(1)).alias("_c"))
-    by_product = F.broadcast(_pick_rank(product_counts, [*g, "_tile"], "id", by_price.drop("price"),
-                                        "_r1", "_r2")
-                             .join(by_price.select(*g, "_tile", "price"), [*g, "_tile"]))
-    at_product = obs.join(by_product.select(*g, "_tile", "price", "id"), [*g, "price", "id"])
-    id_counts = at_product.groupBy(*g, "_tile", "observation_id").agg(F.count(F.lit(1)).alias("_c"))
-    boundary = (_pick_rank(id_counts, [*g, "_tile"], "observation_id", by_product.drop("price", "id"),
-                           "_r2", "_r3")
-                .join(by_product.select(*g, "_tile", "price", "id"), [*g, "_tile"]))
+    price_counts = per_pair.groupBy(*g, "price").agg(F.sum("_c").alias("_c"))
+    by_price = _small(_pick_rank(price_counts, g, "price", F.broadcast(targets), "_rank", "_r1"))
+    product_counts = (per_pair.join(F.broadcast(by_price.select(*g, "_tile", "price")), [*g, "price"])
+                      .select(*g, "_tile", F.col("product_id").alias("id"), "_c"))
+    by_product = _small(_pick_rank(product_counts, [*g, "_tile"], "id", F.broadcast(by_price.drop("price")),
+                                   "_r1", "_r2")
+                        .join(by_price.select(*g, "_tile", "price"), [*g, "_tile"]))
+    wanted = [r["id"] for r in by_product.select("id").distinct().collect()]
+    pairs = by_product.select(*g, "_tile", "price", F.col("id").alias("product_id"))
+    id_counts = (history.where(F.col("product_id").isin(wanted))
+                 .join(F.broadcast(pairs), ["product_id", "price"])
+                 .groupBy(*g, "_tile", F.col("id").alias("observation_id")).agg(F.count(F.lit(1)).alias("_c")))
+    boundary = _small(_pick_rank(id_counts, [*g, "_tile"], "observation_id",
+                                 F.broadcast(by_product.drop("price", "id")), "_r2", "_r3")
+                      .join(by_product.select(*g, "_tile", "price", "id"), [*g, "_tile"]))
     ends = boundary.groupBy(*g).agg(F.collect_list(F.struct("price", "id", "observation_id")).alias("_ends"))
     row_key = F.struct("price", "id", "observation_id")
     tile = F.aggregate("_ends", F.lit(1), lambda acc, e: acc + F.when(row_key > e, 1).otherwise(0))
+    obs = catalogued_observations(products, history).withColumn("_g", F.struct("category_id"))
     return (obs.join(F.broadcast(ends), g, "left")
             .select("observation_id", "id", "name", "price",
                     F.coalesce(tile, F.lit(1)).cast("int").alias("price_quartile")))

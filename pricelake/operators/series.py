@@ -43,11 +43,13 @@ def _micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def slice_series(df: DataFrame, keys: Sequence[str], ts: str, slice_rows: int) -> DataFrame:
-    """Add ``_slice``: 0 for ordinary series, a time-slice number for hot ones.
+def hot_series(df: DataFrame, keys: Sequence[str], ts: str, slice_rows: int) -> DataFrame | None:
+    """Series with more than ``slice_rows`` rows, with their slice width.
 
-    Hot series get a slice width, in microseconds, that puts about
-    ``slice_rows`` rows in each slice when observations are spread evenly.
+    The table has at most ``rows / slice_rows`` rows, so it is collected
+    once (a few MB even at 10^12 rows) and handed back as a small local
+    frame; ``None`` when no series is hot, which lets callers keep the plain
+    one-shuffle plan.
     """
     keys = list(keys)
     stats = (df.groupBy(*keys)
@@ -58,13 +60,32 @@ def slice_series(df: DataFrame, keys: Sequence[str], ts: str, slice_rows: int) -
         F.greatest(F.lit(1).cast("long"),
                    F.ceil(_micros_between(F.col(_T0), F.col("_t1")).cast("double")
                           * F.lit(float(slice_rows)) / F.col("_n")).cast("long")).alias(_WIDTH))
-    # At most rows / slice_rows series are hot, so this side is small by construction.
+    rows = hot.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def slice_series(df: DataFrame, keys: Sequence[str], ts: str, slice_rows: int,
+                 hot: DataFrame | None = None, known: bool = False) -> DataFrame:
+    """Add ``_slice``: 0 for ordinary series, a time-slice number for hot ones,
+    and ``_hot``.
+
+    Hot series get a slice width, in microseconds, that puts about
+    ``slice_rows`` rows in each slice when observations are spread evenly.
+    """
+    keys = list(keys)
+    if not known:
+        hot = hot_series(df, keys, ts, slice_rows)
+    if hot is None:
+        return (df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+                .withColumn(_WIDTH, F.lit(None).cast("long")).withColumn(_T0, F.lit(None).cast("timestamp_ntz")))
     joined = df.join(F.broadcast(hot), keys, "left")
     return joined.withColumn(
         SLICE,
         F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("long"))
         .otherwise(F.floor(_micros_between(F.col(_T0), F.col(ts)) / F.col(_WIDTH)).cast("long")),
-    )
+    ).withColumn(HOT, F.col(_WIDTH).isNotNull())
 
 
 def _borrowed(hot_rows: DataFrame, keys: list[str], order: list[str], n: int,
@@ -106,10 +127,10 @@ def with_context(df: DataFrame, keys: Sequence[str], order: Sequence[str], back:
     afterwards keep rows with ``_context == 0``.
     """
     keys, order = list(keys), list(order)
-    sliced = slice_series(df, keys, order[0], slice_rows)
-    sliced = sliced.withColumn(HOT, F.col(_WIDTH).isNotNull())
+    hot = hot_series(df, keys, order[0], slice_rows)
+    sliced = slice_series(df, keys, order[0], slice_rows, hot, known=True)
     own = sliced.withColumn(CONTEXT, F.lit(0))
-    if back <= 0 and ahead <= 0:
+    if (back <= 0 and ahead <= 0) or hot is None:
         return own.drop(_WIDTH, _T0)
     hot_rows = sliced.where(F.col(HOT)).drop(_WIDTH, _T0)
     index = (hot_rows.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_rows"))
