@@ -183,15 +183,17 @@ def alerts_from_steps(steps: DataFrame, drop_pct: float = C.PRICE_DROP_PCT,
     ``steps`` carries id, product_id, competitor_id, price, previous_price,
     scraped_at, ``_stock`` and ``_prev_stock``.
     """
-    ch = C.price_change("previous_price", "price", drop_pct, increase_pct)
     stock_event = C.stock_change("_prev_stock", "_stock")
+    # The rounded percent is computed once per row, then labelled.
+    no_base = F.col("previous_price").isNull() | (F.col("previous_price") == 0)
+    with_pct = steps.withColumn("_pct", F.when(~no_base, C.pct_change("previous_price", "price")))
+    price_kind = F.when(~no_base, C.price_alert_type(F.col("_pct"), drop_pct, increase_pct))
 
     def alert(kind, pct):
         return F.struct(kind.alias("alert_type"), pct.cast(PCT).alias("pct_change"))
 
-    candidates = F.array(alert(ch["alert_type"], ch["pct_change"]),
-                         alert(stock_event, F.lit(0)))
-    return (steps
+    candidates = F.array(alert(price_kind, F.col("_pct")), alert(stock_event, F.lit(0)))
+    return (with_pct
             .select("id", "product_id", "competitor_id", "price", "previous_price", "scraped_at",
                     F.inline(F.filter(candidates, lambda a: a["alert_type"].isNotNull())))
             .select(F.col("id").alias("observation_id"), "alert_type", "product_id", "competitor_id",
