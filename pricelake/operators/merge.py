@@ -243,15 +243,28 @@ def series_ids(batch: DataFrame, products: DataFrame, competitors: DataFrame) ->
     return batch.join(p, "sku", "left").join(c, "source", "left")
 
 
-def stored_keys(history: DataFrame, products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
-    """``sku, competitor_name, scraped_at`` keys already stored, limited to
-    the series and timestamps the batch touches."""
+def _batch_series_ids(products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's (sku, competitor name) pairs with every matching
+    (product_id, competitor_id); sized by the batch, not by the history."""
     p = products.select(F.col("id").alias("product_id"), "sku")
     c = competitors.select(F.col("id").alias("competitor_id"), F.col("name").alias("competitor_name"))
-    wanted = batch.select("sku", F.col("source").alias("competitor_name"), "scraped_at").distinct()
+    series = batch.select("sku", F.col("source").alias("competitor_name")).distinct()
+    return series.join(p, "sku").join(c, "competitor_name")
+
+
+def stored_keys(history: DataFrame, products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
+    """``sku, competitor_name, scraped_at, id, currency`` of stored rows that
+    share a key with the batch.
+
+    The batch's keys are resolved to ids first, so the history is only
+    joined with a table the size of the batch (never with the catalog).
+    """
+    ids = _batch_series_ids(products, competitors, batch)
+    wanted = (batch.select("sku", F.col("source").alias("competitor_name"), "scraped_at").distinct()
+              .join(ids, ["sku", "competitor_name"]))
     return (history.select("product_id", "competitor_id", "scraped_at", "id", "currency")
-            .join(p, "product_id").join(c, "competitor_id")
-            .join(wanted, ["sku", "competitor_name", "scraped_at"], "left_semi"))
+            .join(wanted, ["product_id", "competitor_id", "scraped_at"])
+            .select("sku", "competitor_name", "scraped_at", "id", "currency"))
 
 
 def append_prices(history: DataFrame, products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
@@ -289,10 +302,8 @@ def previous_observation(history: DataFrame, products: DataFrame, competitors: D
     rank by id; then each timestamp looks one step back with the skew-safe
     series window.
     """
-    p = products.select(F.col("id").alias("product_id"), "sku")
-    c = competitors.select(F.col("id").alias("competitor_id"), F.col("name").alias("competitor_name"))
-    series = batch.select("sku", F.col("source").alias("competitor_name")).distinct()
-    stored = (history.join(p, "product_id").join(c, "competitor_id").join(series, ["sku", "competitor_name"], "left_semi")
+    ids = _batch_series_ids(products, competitors, batch)
+    stored = (history.join(ids, ["product_id", "competitor_id"])
               .select("sku", "competitor_name", "scraped_at",
                       F.struct(F.lit(0).alias("kind"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
                       .alias("_rank"), "price", "in_stock"))

@@ -71,12 +71,13 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
 def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> LoadResult:
     """Load canonical records (``batch_id, seq, source, scraped_at`` plus the
     record fields) into the lake."""
-    records = records.select(*Rec.CONFORMED_COLUMNS).distinct()
+    # Parsing and cleaning run once; every later step reads the staged rows.
+    records = lake.stage("records", records.select(*Rec.CONFORMED_COLUMNS).distinct())
     conformed = Rec.conform(records)
     reason = Rec.reject_reason(F.col("name"), F.col("price"))
     invalid = conformed.where(reason.isNotNull()).select(*Rec.RECORD_KEY, "source", "scraped_at",
                                                          reason.alias("reject_reason"))
-    valid = Rec.transform(conformed)
+    valid = lake.stage("valid", Rec.transform(conformed))
     seen = lake.read("quarantine_records").select(*Rec.RECORD_KEY, "source")
     lake.append("quarantine_records", invalid.join(seen, [*Rec.RECORD_KEY, "source"], "left_anti"))
 
@@ -192,10 +193,10 @@ def ingest_feeds(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SL
     """Load every non-seed payload as one run of its source; per-source counts."""
     payloads = FD.distinct_payloads(payloads).where(~F.col("feed").eqNullSafe("seed"))
     payloads = lake.stage("payloads", payloads)
-    ledger = run_ledger(payloads, lake.read("competitors"), specs)
+    ledger = lake.stage("ledger", run_ledger(payloads, lake.read("competitors"), specs))
     lake.append("run_events", _ledger_events(ledger, lake.read("competitors"), final=False))
     lake.replace("competitors", M.ensure_competitors(lake.read("competitors"), M.feed_source_names(payloads)))
-    rejects = FD.parse_rejects(payloads, specs)
+    rejects = lake.stage("rejects", FD.parse_rejects(payloads, specs))
     seen = lake.read("quarantine_items").select("payload_id", "position")
     lake.append("quarantine_items", rejects.join(seen, ["payload_id", "position"], "left_anti"))
     result = load_records(lake, feed_records(payloads, specs), slice_rows)
