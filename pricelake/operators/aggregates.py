@@ -239,6 +239,18 @@ def date_spine(as_of: dt.date, days: int = 31) -> Column:
     return F.sequence(F.date_sub(end, days - 1), end)
 
 
+def date_spine_from(history: DataFrame, days: int = 31) -> DataFrame:
+    """The ``days`` calendar dates ending at the latest observation's date."""
+    last = history.agg(F.max(F.to_date("scraped_at")).alias("_end"))
+    return last.select(F.explode(F.sequence(F.date_sub("_end", days - 1), F.col("_end"))).alias("calendar_date"))
+
+
+DATE_SPINE_SQL = """
+SELECT CAST(unnest(generate_series(m - 30, m, INTERVAL 1 DAY)) AS DATE) AS calendar_date
+FROM (SELECT max(CAST(scraped_at AS DATE)) AS m FROM price_history)
+"""
+
+
 def gap_filled_daily_prices(history: DataFrame, as_of: dt.date = dt.date(2025, 1, 31),
                             days: int = 31) -> DataFrame:
     """Every product active in the last ``days`` days on every one of those

@@ -135,39 +135,76 @@ _FOLD_SCHEMA = "key string, slice long, composed string"
 _APPLY_SCHEMA = "key string, doc string"
 
 
-def _compose_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ord")
-    nodes = []
-    for text in pdf["patch"]:
-        ok, value = MP.loads_or_none(text)
-        if ok:
-            nodes.append(MP.from_patch(value))
-    composed = MP.compose_all(nodes) if nodes else MP.IDENTITY
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "slice": [int(pdf["slice"].iloc[0])],
-                         "composed": [json.dumps(composed)]})
-
-
-def _apply_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    stored = pdf[pdf["slice"] < 0]
-    slices = pdf[pdf["slice"] >= 0].sort_values("slice")
-    ok, doc = MP.loads_or_none(stored["composed"].iloc[0] if len(stored) else None)
-    doc = doc if ok else {}
-    for text in slices["composed"]:
-        doc = MP.apply(doc, json.loads(text))
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "doc": [MP.dumps(doc)]})
+def _groups(batches, keys: list[str]):
+    """Contiguous groups of rows from sorted Arrow batches: yields
+    ``(key values, rows)`` with each group's rows as dicts, in order.
+
+    Rows arrive sorted by ``keys`` within the partition, so a group may
+    span batches but never interleaves with another; only one group is
+    held in memory at a time.
+    """
+    current, rows = None, []
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            k = tuple(row[c] for c in keys)
+            if k != current:
+                if rows:
+                    yield current, rows
+                current, rows = k, []
+            rows.append(row)
+    if rows:
+        yield current, rows
+
+
+def _emit(records: list[tuple], columns: list[str], chunk: int = 4096):
+    for start in range(0, len(records), chunk):
+        yield pd.DataFrame(records[start:start + chunk], columns=columns)
+
+
+def _sorted_partitions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` and sort each partition by ``keys + order``."""
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _compose_partition(batches):
+    out = []
+    for (key, slice_), rows in _groups(batches, ["key", "slice"]):
+        nodes = []
+        for r in rows:
+            ok, value = MP.loads_or_none(r["patch"])
+            if ok:
+                nodes.append(MP.from_patch(value))
+        out.append((key, int(slice_), json.dumps(MP.compose_all(nodes) if nodes else MP.IDENTITY)))
+        if len(out) >= 4096:
+            yield from _emit(out, ["key", "slice", "composed"])
+            out = []
+    yield from _emit(out, ["key", "slice", "composed"])
+
+
+def _apply_partition(batches):
+    out = []
+    for (key,), rows in _groups(batches, ["key"]):
+        stored = [r for r in rows if r["slice"] < 0]
+        ok, doc = MP.loads_or_none(stored[0]["composed"] if stored else None)
+        doc = doc if ok else {}
+        for r in rows:
+            if r["slice"] >= 0:
+                doc = MP.apply(doc, json.loads(r["composed"]))
+        out.append((key, MP.dumps(doc)))
+    yield from _emit(out, ["key", "doc"])
 
 
 def fold_patches(patches: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
     """Compose each key's patches in order: ``key, ts, ord, patch`` →
     ``key, slice, composed``.
 
-    Keys with many patches are cut into time slices first, so each pandas
-    group holds at most about ``slice_rows`` patches; the slices are folded
-    again per key afterwards.
+    Keys with many patches are cut into time slices first, so a group holds
+    at most about ``slice_rows`` patches; the slices are folded again per
+    key afterwards.
     """
     sliced = S.slice_series(patches, ["key"], "ts", slice_rows)
-    return (sliced.select("key", F.col(S.SLICE).alias("slice"), "ord", "patch")
-            .groupBy("key", "slice").applyInPandas(_compose_group, _FOLD_SCHEMA))
+    rows = sliced.select("key", F.col(S.SLICE).alias("slice"), "ord", "patch")
+    return _sorted_partitions(rows, ["key", "slice"], ["ord"]).mapInPandas(_compose_partition, _FOLD_SCHEMA)
 
 
 def deep_merge(stored_docs: DataFrame, patches: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
@@ -175,9 +212,9 @@ def deep_merge(stored_docs: DataFrame, patches: DataFrame, slice_rows: int = S.D
     bad text counts as {}) with the key's patches applied in order."""
     folded = fold_patches(patches, slice_rows)
     base = stored_docs.select("key", F.lit(-1).cast("long").alias("slice"), F.col("doc").alias("composed"))
-    keys = folded.select("key").distinct()
-    base = base.join(keys, "key", "left_semi")
-    return folded.unionByName(base).groupBy("key").applyInPandas(_apply_group, _APPLY_SCHEMA)
+    base = base.join(folded.select("key").distinct(), "key", "left_semi")
+    both = folded.unionByName(base)
+    return _sorted_partitions(both, ["key"], ["slice"]).mapInPandas(_apply_partition, _APPLY_SCHEMA)
 
 
 def upsert_catalog(products: DataFrame, categories: DataFrame, competitors: DataFrame, batch: DataFrame,
@@ -332,35 +369,43 @@ _PATCH_SCHEMA = T.StructType([
     T.StructField("start", T.StringType()), T.StructField("doc", T.StringType()),
     T.StructField("stored_state", T.StringType()), T.StructField("changed", T.BooleanType()),
 ])
-
-
-def _slice_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    stored = pdf[pdf["slice"] < 0]
-    state = stored["stored_state"].iloc[0] if len(stored) else "ok"
-    ok, doc = MP.loads_or_none(stored["composed"].iloc[0] if len(stored) else None)
-    original = doc
-    rows = []
-    for _, r in pdf[pdf["slice"] >= 0].sort_values("slice").iterrows():
-        start = doc
+_PATCH_COLUMNS = [f.name for f in _PATCH_SCHEMA.fields]
+
+
+def _slice_starts_partition(batches):
+    out = []
+    for (key,), rows in _groups(batches, ["key"]):
+        stored = [r for r in rows if r["slice"] < 0]
+        state = stored[0]["stored_state"] if stored else "ok"
+        ok, doc = MP.loads_or_none(stored[0]["composed"] if stored else None)
+        original = doc
+        for r in rows:
+            if r["slice"] < 0:
+                continue
+            start = doc
+            if state == "ok":
+                doc = MP.apply(doc, json.loads(r["composed"]))
+            out.append((key, int(r["slice"]), MP.dumps(start), MP.dumps(doc), state,
+                        state == "ok" and doc != original))
+    yield from _emit(out, _PATCH_COLUMNS)
+
+
+def _last_change_partition(batches):
+    out = []
+    for (key, slice_), rows in _groups(batches, ["key", "slice"]):
+        state = rows[0]["stored_state"]
+        last = None
         if state == "ok":
-            doc = MP.apply(doc, json.loads(r["composed"]))
-        rows.append((pdf["key"].iloc[0], int(r["slice"]), MP.dumps(start), MP.dumps(doc), state,
-                     state == "ok" and doc != original))
-    return pd.DataFrame(rows, columns=["key", "slice", "start", "doc", "stored_state", "changed"])
-
-
-def _last_change(pdf: pd.DataFrame) -> pd.DataFrame:
-    start = json.loads(pdf["start"].iloc[0])
-    state = pdf["stored_state"].iloc[0]
-    last = None
-    if state == "ok":
-        doc = start
-        for _, r in pdf.sort_values("ord").iterrows():
-            nxt = MP.merge_patch(doc, json.loads(r["patch"]))
-            if nxt != doc:
-                last = r["ts"]
-            doc = nxt
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "slice": [int(pdf["slice"].iloc[0])], "last_change": [last]})
+            doc = json.loads(rows[0]["start"])
+            for r in rows:
+                nxt = MP.merge_patch(doc, json.loads(r["patch"]))
+                if nxt != doc:
+                    last = r["ts"]
+                doc = nxt
+        out.append((key, int(slice_), last))
+    frame = pd.DataFrame(out, columns=["key", "slice", "last_change"])
+    frame["last_change"] = pd.to_datetime(frame["last_change"])
+    yield frame
 
 
 def patch_attributes(products: DataFrame, patches: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
@@ -380,19 +425,20 @@ def patch_attributes(products: DataFrame, patches: DataFrame, slice_rows: int =
                                  F.lpad(F.col("patch_id").cast("string"), 20, "0")).alias("ord"),
                      "patch")
     sliced = S.slice_series(p, ["key"], "ts", slice_rows).withColumnRenamed(S.SLICE, "slice")
-    folded = (sliced.select("key", "slice", "ord", "patch")
-              .groupBy("key", "slice").applyInPandas(_compose_group, _FOLD_SCHEMA))
+    folded = _sorted_partitions(sliced.select("key", "slice", "ord", "patch"), ["key", "slice"], ["ord"]) \
+        .mapInPandas(_compose_partition, _FOLD_SCHEMA)
     doc_ok = J.parse("attributes").isNotNull()
     stored = (products.select(F.col("id").cast("string").alias("key"), "attributes", "updated_at")
               .join(p.select("key").distinct(), "key", "left_semi"))
     state = F.when(F.col("attributes").isNull(), F.lit("null")).when(~doc_ok, F.lit("bad")).otherwise(F.lit("ok"))
     base = stored.select("key", F.lit(-1).cast("long").alias("slice"), F.col("attributes").alias("composed"),
                          state.alias("stored_state"))
-    starts = (folded.withColumn("stored_state", F.lit(None).cast("string")).unionByName(base)
-              .groupBy("key").applyInPandas(_slice_starts, _PATCH_SCHEMA))
-    replay = (sliced.select("key", "slice", "ts", "ord", "patch")
-              .join(starts.select("key", "slice", "start", "stored_state"), ["key", "slice"])
-              .groupBy("key", "slice").applyInPandas(_last_change, "key string, slice long, last_change timestamp_ntz"))
+    starts = _sorted_partitions(folded.withColumn("stored_state", F.lit(None).cast("string")).unionByName(base),
+                                ["key"], ["slice"]).mapInPandas(_slice_starts_partition, _PATCH_SCHEMA)
+    replay = _sorted_partitions(sliced.select("key", "slice", "ts", "ord", "patch")
+                                .join(starts.select("key", "slice", "start", "stored_state"), ["key", "slice"]),
+                                ["key", "slice"], ["ord"]) \
+        .mapInPandas(_last_change_partition, "key string, slice long, last_change timestamp_ntz")
     final = starts.groupBy("key").agg(F.max_by(F.struct("doc", "changed", "stored_state"), "slice").alias("_f"))
     changes = replay.groupBy("key").agg(F.max("last_change").alias("last_change"))
     out = stored.join(final, "key").join(changes, "key", "left")

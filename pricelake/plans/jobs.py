@@ -115,6 +115,10 @@ def gap_filled_daily_prices(spark, root):
     return A.gap_filled_daily_prices(_ph(spark, root))
 
 
+def date_spine(spark, root):
+    return A.date_spine_from(_ph(spark, root))
+
+
 def competitor_price_rank(spark, root):
     return A.competitor_price_rank(_ph(spark, root))
 
@@ -379,7 +383,13 @@ def ensure_competitors(spark, root):
     lake = new_lake(spark, root)
     table = M.ensure_competitors(lake.read("competitors"), M.feed_source_names(_payloads(spark, root)))
     lake.replace("competitors", table)
-    return table.select("name", "base_url", "is_new")
+    return _one_per_name(table, ["base_url", "is_new"])
+
+
+def _one_per_name(table: DataFrame, cols: list[str]) -> DataFrame:
+    """One report row per name (the lowest id wins if a name repeats)."""
+    first = F.min_by(F.struct(*cols), "id").alias("_r")
+    return table.groupBy("name").agg(first).select("name", *[F.col("_r." + c).alias(c) for c in cols])
 
 
 def ensure_categories(spark, root):
@@ -387,7 +397,7 @@ def ensure_categories(spark, root):
     names = _batch(spark, root).select(F.col("category").alias("name"))
     table = M.ensure_categories(lake.read("categories"), names)
     lake.replace("categories", table)
-    return table.select("name", "is_new")
+    return _one_per_name(table, ["is_new"])
 
 
 def upsert_competitors(spark, root):
@@ -396,7 +406,7 @@ def upsert_competitors(spark, root):
     pairs = names.withColumn("base_url", M.stand_in_base_url(F.col("name")))
     table = M.upsert_competitors(lake.read("competitors"), pairs)
     lake.replace("competitors", table)
-    return table.select("name", "base_url", "is_new")
+    return _one_per_name(table, ["base_url", "is_new"])
 
 
 def _upsert(spark, root, mode):

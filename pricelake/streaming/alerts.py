@@ -1,11 +1,11 @@
 """Price and stock alerts raised continuously from a stream of observations.
 
 Each micro-batch appends its rows to the stream's own history (one folder
-per batch id) and judges every row whose predecessor may have changed: the
+per batch id) and assesses every row whose predecessor may have changed: the
 new rows, and the stored rows that directly follow a new row (a late row
-slips in before them). Judgements are written per batch, and the current
+slips in before them). Assessments are written per batch, and the current
 alert set keeps, for every observation, the alerts of its latest
-judgement. So the result equals the backfill over everything received, in
+assessment. So the result equals the backfill over everything received, in
 any split into micro-batches and across restarts.
 """
 
@@ -36,7 +36,7 @@ def _stored(spark: SparkSession, base: str, before: int) -> DataFrame | None:
     return stored.where(F.col("epoch") < before).select(*COLUMNS)
 
 
-def rejudge(stored: DataFrame | None, new: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+def reassess(stored: DataFrame | None, new: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
     """Alerts of every row whose predecessor may change, and those rows' ids."""
     new = new.select(*COLUMNS).withColumn("_new", F.lit(True))
     if stored is None:
@@ -55,18 +55,18 @@ def rejudge(stored: DataFrame | None, new: DataFrame, slice_rows: int) -> tuple[
     stepped = S.with_context(flagged, KEYS, S.SERIES_ORDER, 1, 0, slice_rows).select(
         "*", F.lag("price").over(w).alias("previous_price"), F.lag("_stock").over(w).alias("_prev_stock"),
         F.lag("_new").over(w).alias("_prev_new"), F.lag("id").over(w).alias("_prev_id"))
-    judged = S.own_rows(stepped).where(F.col("_new") | F.coalesce(F.col("_prev_new"), F.lit(False)))
-    alerts = H.alerts_from_steps(judged.where(F.col("_prev_id").isNotNull()))
-    return alerts, judged.select(F.col("id").alias("observation_id"))
+    assessed = S.own_rows(stepped).where(F.col("_new") | F.coalesce(F.col("_prev_new"), F.lit(False)))
+    alerts = H.alerts_from_steps(assessed.where(F.col("_prev_id").isNotNull()))
+    return alerts, assessed.select(F.col("id").alias("observation_id"))
 
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """For every judged observation, the alerts of its latest judgement."""
-    judged_dir, alerts_dir = os.path.join(out, "judged"), os.path.join(out, "alerts")
-    if not _exists(spark, judged_dir):
+    """For every assessed observation, the alerts of its latest assessment."""
+    assessed_dir, alerts_dir = os.path.join(out, "assessed"), os.path.join(out, "alerts")
+    if not _exists(spark, assessed_dir):
         return spark.createDataFrame([], _ALERT_SCHEMA).drop("epoch")
-    judged = spark.read.schema("observation_id long, epoch long").option("basePath", judged_dir).parquet(judged_dir)
-    last = judged.groupBy("observation_id").agg(F.max("epoch").alias("epoch"))
+    assessed = spark.read.schema("observation_id long, epoch long").option("basePath", assessed_dir).parquet(assessed_dir)
+    last = assessed.groupBy("observation_id").agg(F.max("epoch").alias("epoch"))
     if not _exists(spark, alerts_dir):
         return spark.createDataFrame([], _ALERT_SCHEMA).drop("epoch")
     alerts = spark.read.schema(_ALERT_SCHEMA).option("basePath", alerts_dir).parquet(alerts_dir)
@@ -85,9 +85,9 @@ def _process(spark: SparkSession, out: str, slice_rows: int):
         new = batch.select(*schemas.PRICE_HISTORY.fieldNames())
         new.write.mode("overwrite").parquet(epoch_dir(history, epoch))
         mine = spark.read.parquet(epoch_dir(history, epoch))
-        alerts, judged = rejudge(_stored(spark, history, epoch), mine, slice_rows)
+        alerts, assessed = reassess(_stored(spark, history, epoch), mine, slice_rows)
         alerts.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "alerts"), epoch))
-        judged.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "judged"), epoch))
+        assessed.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "assessed"), epoch))
     return handle
 
 

@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference queries and order-free frame comparison."""
+"""Shared test helpers: queries in DuckDB and order-free frame comparison."""
 
 from __future__ import annotations
 
