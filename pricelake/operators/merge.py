@@ -280,6 +280,16 @@ def series_ids(batch: DataFrame, products: DataFrame, competitors: DataFrame) ->
     return batch.join(p, "sku", "left").join(c, "source", "left")
 
 
+def within_batch_time(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows inside the batch's time range, the only ones that can
+    share a key with it. The two bounds are collected and pushed down to
+    the Parquet scan (and to the scrape-date partitions of the lake)."""
+    lo, hi = batch.agg(F.min("scraped_at"), F.max("scraped_at")).collect()[0]
+    if lo is None:
+        return history.where(F.lit(False))
+    return history.where(F.col("scraped_at").between(F.lit(lo), F.lit(hi)))
+
+
 def _batch_series_ids(products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's (sku, competitor name) pairs with every matching
     (product_id, competitor_id); sized by the batch, not by the history."""
@@ -299,7 +309,7 @@ def stored_keys(history: DataFrame, products: DataFrame, competitors: DataFrame,
     ids = _batch_series_ids(products, competitors, batch)
     wanted = (batch.select("sku", F.col("source").alias("competitor_name"), "scraped_at").distinct()
               .join(ids, ["sku", "competitor_name"]))
-    return (history.select("product_id", "competitor_id", "scraped_at", "id", "currency")
+    return (within_batch_time(history, batch).select("product_id", "competitor_id", "scraped_at", "id", "currency")
             .join(wanted, ["product_id", "competitor_id", "scraped_at"])
             .select("sku", "competitor_name", "scraped_at", "id", "currency"))
 

@@ -62,7 +62,11 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
     before = (touched.where(F.col("scraped_at") < F.col("_t0"))
               .groupBy(*KEYS).agg(F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_b"))
               .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
-    after = touched.where(F.col("scraped_at") >= F.col("_t0")).select(*cols)
+    earliest = new_rows.agg(F.min("scraped_at")).collect()[0][0]
+    recent = history.where(F.col("scraped_at") >= F.lit(earliest)) if earliest is not None else history
+    # Rows from the earliest new row on: a pushed-down range, usually a few recent partitions.
+    after = (recent.select(*cols).join(start, KEYS)
+             .where(F.col("scraped_at") >= F.col("_t0")).select(*cols))
     old = before.unionByName(after).withColumn("_new", F.lit(False))
     steps = H._steps(old.unionByName(new), slice_rows)
     return H.alerts_from_steps(steps.where(F.col("_new")))
