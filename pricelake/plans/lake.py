@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pricelake import schemas
 from pricelake.sources.tables import read_table
 
-SNAPSHOT_TABLES = ("competitors", "categories", "products")
+SNAPSHOT_TABLES = ("competitors", "categories", "products", "series_tail")
 PARTITION_COLUMN = "scrape_date"
 
 RUN_EVENTS = T.StructType([
@@ -53,6 +53,14 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def tail_of(rows: DataFrame) -> DataFrame:
+    """Newest row (by scraped_at, then id) of every series; an aggregate
+    combined map-side, one output row per series."""
+    newest = F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_t")
+    return (rows.groupBy("product_id", "competitor_id").agg(newest)
+            .select("product_id", "competitor_id", "_t.id", "_t.price", "_t.in_stock", "_t.scraped_at"))
+
+
 class Lake:
     """Tables under ``path``, falling back to ``base`` for tables not yet written."""
 
@@ -88,7 +96,7 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         if name == "scrape_runs":
             return self._runs()
-        schema = schemas.ALL.get(name) or QUARANTINE.get(name)
+        schema = _schema(name)
         if name in SNAPSHOT_TABLES:
             snap = self._snapshot_dir(name)
             return self.spark.read.schema(schema).parquet(snap) if snap else self._base(name, schema)
@@ -108,19 +116,32 @@ class Lake:
                                            .alias("_r")).select("_r.*"))
         return base.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
+    def has_snapshot(self, name: str) -> bool:
+        return self._snapshot_dir(name) is not None
+
     # -- writing -------------------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new snapshot version and return it, read back."""
+        schema = _schema(name)
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = os.path.join(self.path, name, "snapshots", version)
-        df.select(*schemas.ALL[name].fieldNames()).write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(schemas.ALL[name]).parquet(target)
+        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(schema).parquet(target)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; price history is partitioned by scrape date."""
-        schema = schemas.ALL.get(name) or QUARANTINE.get(name) or RUN_EVENTS
+        """Append rows; price history is partitioned by scrape date.
+
+        When the lake keeps a series tail, it is refreshed with the new rows
+        *before* they are appended: a stop in between leaves the tail ahead
+        of the history, which loads treat as late data and check against the
+        history itself, never a tail that misses stored rows.
+        """
+        schema = _schema(name)
         root = os.path.join(self.path, name, "appends")
         out = df.select(*schema.fieldNames())
+        if name == "price_history" and self.has_snapshot("series_tail"):
+            tail = self.read("series_tail")
+            self.replace("series_tail", tail_of(tail.unionByName(out.select(*tail.columns))))
         if name == "price_history":
             (out.withColumn(PARTITION_COLUMN, F.to_date("scraped_at")).hint("rebalance", PARTITION_COLUMN)
              .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(root))
@@ -135,6 +156,18 @@ class Lake:
         return self.spark.read.parquet(target)
 
 
+SERIES_TAIL = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("competitor_id", T.LongType()),
+    T.StructField("id", T.LongType()), T.StructField("price", schemas.MONEY),
+    T.StructField("in_stock", T.BooleanType()), T.StructField("scraped_at", schemas.TS)])
+
+
+def _schema(name: str) -> T.StructType:
+    if name == "series_tail":
+        return SERIES_TAIL
+    return schemas.ALL.get(name) or QUARANTINE.get(name) or RUN_EVENTS
+
+
 QUARANTINE = {
     "quarantine_items": T.StructType([
         T.StructField("payload_id", T.LongType()), T.StructField("position", T.IntegerType()),

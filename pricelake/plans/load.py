@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import history as H
 from pricelake.operators import merge as M
 from pricelake.operators import series as S
-from pricelake.plans.lake import Lake
+from pricelake.plans.lake import Lake, tail_of
 from pricelake.sources import feeds as FD
 from pricelake.sources import records as Rec
 
@@ -47,28 +47,44 @@ def next_ids(df: DataFrame, existing: DataFrame) -> DataFrame:
             .withColumn("id", F.col("_top") + 1 + F.monotonically_increasing_id()).drop("_k", "_top"))
 
 
-def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int) -> DataFrame:
+def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int,
+                        tail: DataFrame | None = None) -> DataFrame:
     """Alerts raised by newly stored rows, each compared with the row before
     it among all stored rows of its series.
 
-    Only the stored rows that can precede a new row are read: per touched
-    series, the newest stored row before its earliest new row, and stored
-    rows from that point on (late arrivals interleave with them).
+    ``tail`` holds the newest stored row of every series. A touched series
+    whose tail is older than its earliest new row takes the tail as that
+    row's predecessor and needs nothing else from the history. Only series
+    that receive late rows read the stored history: the newest stored row
+    before the earliest new row, and stored rows from there on (a
+    pushed-down time range). Without a tail, every touched series does so.
     """
     cols = ["id", "product_id", "competitor_id", "price", "in_stock", "scraped_at"]
     new = new_rows.select(*cols).withColumn("_new", F.lit(True))
     start = new.groupBy(*KEYS).agg(F.min("scraped_at").alias("_t0"))
-    touched = history.select(*cols).join(start, KEYS)
-    before = (touched.where(F.col("scraped_at") < F.col("_t0"))
-              .groupBy(*KEYS).agg(F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_b"))
-              .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
-    earliest = new_rows.agg(F.min("scraped_at")).collect()[0][0]
-    recent = history.where(F.col("scraped_at") >= F.lit(earliest)) if earliest is not None else history
-    # Rows from the earliest new row on: a pushed-down range, usually a few recent partitions.
-    after = (recent.select(*cols).join(start, KEYS)
-             .where(F.col("scraped_at") >= F.col("_t0")).select(*cols))
-    old = before.unionByName(after).withColumn("_new", F.lit(False))
-    steps = H._steps(old.unionByName(new), slice_rows)
+    known = None
+    late = start
+    if tail is not None:
+        with_tail = start.join(tail.select(*KEYS, F.struct("id", "price", "in_stock", "scraped_at").alias("_tail")),
+                               KEYS, "left")
+        in_order = F.col("_tail").isNull() | (F.col("_tail.scraped_at") < F.col("_t0"))
+        known = (with_tail.where(in_order & F.col("_tail").isNotNull())
+                 .select("_tail.id", *KEYS, "_tail.price", "_tail.in_stock", "_tail.scraped_at"))
+        late = with_tail.where(~in_order).select(*KEYS, "_t0")
+    parts = [known] if known is not None else []
+    earliest = late.agg(F.min("_t0")).collect()[0][0]
+    if earliest is not None:
+        touched = history.select(*cols).join(late, KEYS)
+        before = (touched.where(F.col("scraped_at") < F.col("_t0"))
+                  .groupBy(*KEYS).agg(F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_b"))
+                  .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
+        after = (history.where(F.col("scraped_at") >= F.lit(earliest)).select(*cols).join(late, KEYS)
+                 .where(F.col("scraped_at") >= F.col("_t0")).select(*cols))
+        parts += [before, after]
+    rows = new
+    for p in parts:
+        rows = rows.unionByName(p.withColumn("_new", F.lit(False)))
+    steps = H._steps(rows, slice_rows)
     return H.alerts_from_steps(steps.where(F.col("_new")))
 
 
@@ -99,7 +115,9 @@ def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLI
                  "competitor_name"))
     stored = lake.stage("new_prices", next_ids(ids, history).withColumnRenamed("competitor_name", "source"))
 
-    alerts = alerts_for_new_rows(history, stored, slice_rows)
+    if not lake.has_snapshot("series_tail"):
+        lake.replace("series_tail", tail_of(history))
+    alerts = alerts_for_new_rows(history, stored, slice_rows, lake.read("series_tail"))
     existing_alerts = lake.read("price_alerts").select(*ALERT_KEY)
     alerts = alerts.join(existing_alerts, ALERT_KEY, "left_anti")
     alerts = lake.stage("new_alerts", next_ids(alerts, lake.read("price_alerts")))

@@ -101,3 +101,27 @@ def test_ingest_seed(spark, lake, sf001):
     assert row.documents == seeds
     assert row.total_products + row.total_skipped >= row.total_prices
     assert lake.read("scrape_runs").count() == read_table(spark, sf001, "scrape_runs").count()
+
+
+def test_late_half_is_judged_against_final_history(spark, sf001):
+    """Loading the later half first makes every row of the second load late
+    for its series; its alerts must still match the backfill for those rows."""
+    records = read_table(spark, sf001, "scraped_records")
+    stamps = sorted(r.scraped_at for r in records.select("scraped_at").distinct().collect())
+    cut = stamps[len(stamps) // 2]
+    lake = Lake(spark, tempfile.mkdtemp(prefix="pricelake-late-"), base=sf001)
+    L.load_records(lake, records.where(F.col("scraped_at") >= cut), 50)
+    late = L.load_records(lake, records.where(F.col("scraped_at") < cut), 50)
+    new_ids = {r.id for r in late.stored.select("id").collect()}
+    assert new_ids
+    loaded = {(r.observation_id, r.alert_type, str(r.pct_change)) for r in late.alerts.collect()}
+    backfill = {(r.observation_id, r.alert_type, str(r.pct_change))
+                for r in H.generate_alerts(lake.read("price_history")).collect() if r.observation_id in new_ids}
+    assert loaded == backfill
+    tail = {(r.product_id, r.competitor_id): (r.scraped_at, r.id) for r in lake.read("series_tail").collect()}
+    newest = {(r.product_id, r.competitor_id): (r.scraped_at, r.id)
+              for r in H.latest_prices(lake.read("price_history")).join(
+                  lake.read("price_history").select("product_id", "competitor_id", "scraped_at", "id"),
+                  ["product_id", "competitor_id", "scraped_at"]).groupBy("product_id", "competitor_id")
+              .agg(F.max("scraped_at").alias("scraped_at"), F.max("id").alias("id")).collect()}
+    assert {k: v[0] for k, v in tail.items()} == {k: v[0] for k, v in newest.items()}
