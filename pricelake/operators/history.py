@@ -229,6 +229,25 @@ FROM s WHERE prev_id IS NOT NULL AND prev_st <> st
 """
 
 
+def weekly_alert_counts(history: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
+    """How often each competitor moves: alerts per competitor, Sunday-start
+    week of the alert and alert type, over the whole history's backfill."""
+    alerts = generate_alerts(history, slice_rows)
+    week = C.sunday_week(C.scrape_date("created_at"))
+    return (alerts.groupBy("competitor_id", week.alias("alert_week"), "alert_type")
+            .agg(F.count(F.lit(1)).alias("alert_count")))
+
+
+WEEKLY_ALERT_COUNTS_SQL = """
+WITH a AS (""" + GENERATE_ALERTS_SQL + """),
+w AS (SELECT competitor_id, alert_type,
+             CAST(created_at AS DATE) - CAST(dayofweek(CAST(created_at AS DATE)) AS INTEGER) AS s FROM a)
+SELECT competitor_id, CAST(year(s) * 100 + (dayofyear(s) - 1) // 7 + 1 AS INTEGER) AS alert_week, alert_type,
+       count(*) AS alert_count
+FROM w GROUP BY 1, 2, 3
+"""
+
+
 def top_price_drops(history: DataFrame, n: int = 10, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
     """The ``n`` most negative single-step changes across all series.
 

@@ -81,6 +81,10 @@ def generate_alerts(spark, root):
     return H.generate_alerts(_ph(spark, root), _slices(spark))
 
 
+def weekly_alert_counts(spark, root):
+    return H.weekly_alert_counts(_ph(spark, root), _slices(spark))
+
+
 def top_price_drops(spark, root):
     return H.top_price_drops(_ph(spark, root), 10, _slices(spark))
 

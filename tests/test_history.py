@@ -58,3 +58,8 @@ def test_simple(spark, root):
     compare_with_sql(H.calendar_keys(ph), H.CALENDAR_KEYS_SQL, root)
     compare_with_sql(H.top_price_drops(ph, 10, 7), H.TOP_PRICE_DROPS_SQL, root, ordered=True)
     compare_with_sql(H.dedupe_price_history(ph), H.DEDUPE_PRICE_HISTORY_SQL, root)
+
+
+@pytest.mark.parametrize("slice_rows", SLICES)
+def test_weekly_alert_counts(spark, root, slice_rows):
+    compare_with_sql(H.weekly_alert_counts(_ph(spark, root), slice_rows), H.WEEKLY_ALERT_COUNTS_SQL, root)
