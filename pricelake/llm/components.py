@@ -1,0 +1,51 @@
+"""Connected components of a link table, by alternating star contractions.
+
+Each round hooks every vertex's larger neighbours, then its smaller ones, to
+the smallest vertex it sees. The links shrink towards one star per component
+in a number of rounds logarithmic in the longest path. Only aggregates and
+joins on vertex ids are used; no component is gathered anywhere.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .staging import staged
+
+
+def _contract(links: DataFrame, upwards: bool) -> DataFrame:
+    """Links (a, b) with a > b. Point each vertex's neighbours at its minimum."""
+    if upwards:
+        pairs = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        pairs = links
+    least = pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    seen = pairs.join(least, "a")
+    if upwards:
+        moved = seen.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = seen.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+            least.select("a", F.col("least").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Return (id, component_id) for every vertex that has a link.
+
+    ``links`` has two long columns, a and b, in any order; loops and repeated
+    links do no harm and null ends are ignored. ``component_id`` is the
+    smallest vertex that can be reached. No links give an empty table.
+    """
+    links = staged(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        links = staged(_contract(_contract(links, upwards=True), upwards=False), "links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())
