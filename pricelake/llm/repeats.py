@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .grouping import whole_groups
 from .staging import staged
@@ -212,18 +213,14 @@ def _crowded(length: int):
     return run
 
 
-def _identified(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-
-
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """(row, start, end): bytes covered by strings of ``length`` bytes or more
     that also start elsewhere. ``row`` is the xxhash64 of doc_id and text.
 
     Spans overlap where a repeat runs through several pieces.
     """
-    texts = _identified(documents)
-    pieces = staged(texts.select("row", "text").mapInArrow(
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    pieces = staged(texts.mapInArrow(
         _pieces(length), "row long, start int, size int, key long, digest long, loops boolean"), "pieces")
     shared = pieces.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
                                        F.max("digest").alias("high"), F.max("loops").alias("loop")).where("n > 1 or loop")
@@ -235,7 +232,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     crowded = kinds.groupBy("key").agg((F.count("*") > MOST_PIECES).alias("crowded"))
     wanted = kinds.join(crowded, "key").groupBy(F.col("first.row").alias("row")).agg(
         F.collect_list(F.struct("first.start", "first.size", "key", "crowded")).alias("wanted"))
-    contents = staged(texts.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").mapInArrow(
+    contents = staged(texts.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(
         _cut, "key long, crowded boolean, row long, start int, content binary"), "contents")
     grouped = contents.where("not crowded").select("key", "row", "start", "content").repartition(
         "key").sortWithinPartitions("key").mapInArrow(
@@ -252,7 +249,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
         span(heads.join(often, "head"), start + F.col("offset"), F.lit(length)))
 
 
-def _covered(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
+def _covered(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Maximal runs covered by spans."""
     out: list[tuple[int, int]] = []
     for start, end in sorted((s["start"], s["end"]) for s in spans or []):
@@ -263,37 +260,44 @@ def _covered(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            data = as_bytes(text.as_py()).tobytes()
-            removed = _covered(spans.as_py(), len(data))
-            edges = [0, *(x for run in removed for x in run), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
-                        kept.decode("utf-8", "ignore")))
-        columns = list(zip(*out)) or [()] * 5
-        kinds = [pa.int64()] * 3 + [pa.string()] * 2
-        yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc_id"], *(pa.array(x, k) for x, k in zip(columns, kinds))],
-            ["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
-
-
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def _remove(names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, spans in zip(batch["_text"], batch["_spans"]):
+                data = as_bytes(text.as_py()).tobytes()
+                removed = _covered(spans.as_py())
+                edges = [0, *(x for run in removed for x in run), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
+                            kept.decode("utf-8", "ignore")))
+            columns = list(zip(*out)) or [()] * 5
+            kinds = [pa.int64()] * 3 + [pa.string()] * 2
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in names), *(pa.array(x, k) for x, k in zip(columns, kinds))],
+                [*names, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+    return run
+
+
+def remove_repeats(documents: DataFrame, length: int = 400, keep: bool = False) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers.
 
-    Returns, for every row, row, doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs), kept_sha256 of the bytes left and kept_text, in which
-    characters cut in two are left out. All occurrences go, the first included.
-    Matches stay inside a text. Null texts count as empty; a repeated row is a
-    copy of the first. Other columns are ignored.
+    Returns, for every row, doc_id, n_bytes, n_removed, n_spans (maximal removed
+    runs), kept_sha256 of the bytes left and kept_text, in which characters cut
+    in two are left out. All occurrences go, the first included. Matches stay
+    inside a text. Null texts count as empty; a repeated row is a copy of the
+    first. ``keep`` returns the other columns too, but for the text.
     """
     spans = repeated_spans(documents, length).groupBy("row").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = _identified(documents).withColumn("doc_id", F.col("doc_id").cast("long")).join(spans, "row", "left")
-    return joined.select("row", "doc_id", "text", "spans").mapInArrow(
-        _remove, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+    names = [c for c in documents.columns if c not in ["text", *added]] if keep else ["doc_id"]
+    rows = documents.select(*names, F.col("text").alias("_text"), F.xxhash64("doc_id", "text").alias("_row"))
+    joined = rows.join(spans, rows["_row"] == spans["row"], "left").select(*names, "_text", "_spans")
+    schema = T.StructType([*(rows.schema[name] for name in names), *(T.StructField(c, T.LongType()) for c in added[:3]),
+                           *(T.StructField(c, T.StringType()) for c in added[3:])])
+    return joined.mapInArrow(_remove(names), schema)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

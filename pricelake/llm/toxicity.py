@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .textbytes import as_bytes, prefix_hashes, runs, span_hashes
 
@@ -141,15 +142,22 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = 1500, max
     return fit(slots(True), slots(False), 0.0 if prior is None else prior)
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Return (doc_id, score) for every row, from its whole text alone."""
+def score(documents: DataFrame, model: Model, keep: bool = False) -> DataFrame:
+    """Return (doc_id, score) for every row, from its whole text alone.
+
+    ``keep`` returns all columns of ``documents`` with the score, which replaces
+    a column of that name.
+    """
+    rows = documents.drop("score") if keep else documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    names = rows.columns if keep else ["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(x.as_py()) for x in batch["text"]], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), scores], [*names, "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    schema = T.StructType([*(rows.schema[name] for name in names), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(run, schema)
 
 
 def held_out() -> Column:
