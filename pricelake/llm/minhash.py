@@ -96,14 +96,14 @@ def _stars(members: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
 
     Groups are named by their smallest id, so the largest group of a bucket
     tends to hold the smallest name; hubs come from the others. Each attempt
-    doubles the hubs of a bucket, which bounds the number of attempts.
+    takes eight times the hubs of the last, which bounds the number of attempts.
     """
     apart = members.groupBy("bucket").agg(
         F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size")).where("least <> most")
     open_members = members.join(apart, "bucket")
     others = open_members.where("part <> least")
     first = others.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(attempt))).alias("id"))
-    more = others.where(F.pmod(F.xxhash64("id", F.lit(attempt)), F.col("size")) < (1 << attempt) - 1)
+    more = others.where(F.pmod(F.xxhash64("id", F.lit(attempt)), F.col("size")) < (1 << min(3 * attempt, 60)) - 1)
     hubs = first.select("id").union(more.select("id")).distinct()
     centres = open_members.join(hubs, "id").select(
         "bucket", F.col("id").alias("hub"), F.col("part").alias("hub_part"), F.col("n").alias("hub_n"))
@@ -140,9 +140,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         common = F.size(F.array_intersect("a_set", "b_set"))
         confirmed = pairs.join(side("a"), "a").join(side("b"), "b").where(
             100 * common >= percent * (F.col("fewer") + F.col("more") - common)).select("a", "b")
-        links = staged(confirmed if links is None else links.union(confirmed), "links")
-        hubs = staged(hubs, "hubs")
-        parts = components(links)
+        confirmed, hubs = staged(confirmed, "links"), staged(hubs, "hubs")
+        if parts is None or not confirmed.isEmpty():
+            links = confirmed if links is None else links.union(confirmed)
+            parts = components(links)
         if hubs.isEmpty():
             break
         members = members.join(hubs, "id", "left_anti")

@@ -35,7 +35,7 @@ def pack_lengths(lengths: list[int], capacity: int) -> tuple[list[int], list[int
         change = counts[: capacity + 1 - length] - counts[length:] + 1
         change[0] = -counts[length]
         change[counts[length:] == 0] = np.iinfo(np.int64).max
-        change[-1] = counts[capacity - length] if length < capacity else -1
+        change[-1] = np.iinfo(np.int64).max - 1  # a new sequence only where none has room
         left = int(change.argmin())
         gap = left + length
         if gap == capacity:
