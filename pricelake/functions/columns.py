@@ -43,6 +43,12 @@ def is_blank(c) -> Column:
     return F.regexp_like(_col(c), F.lit(_BLANK))
 
 
+def wall_clock(value) -> Column:
+    """A literal timestamp without time zone from a collected one, whatever
+    time zone the driver runs in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def normalize_name(c) -> Column:
     """Trim and collapse every inner run of Unicode whitespace to one space."""
     return F.trim(F.regexp_replace(_col(c), _WS_RUN, " "))

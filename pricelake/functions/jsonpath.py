@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 # A string that reads wholly as a decimal number (optional sign and exponent).
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -65,7 +65,9 @@ def scalar_equals(v: Column, target: Column) -> Column:
     """JSON equality of two scalars: same kind and same value (1 equals 1.0,
     the string "1" does not equal the number 1; strings compare exactly)."""
     kv, kt = kind(v), kind(target)
-    number = F.try_variant_get(v, "$", "double") == F.try_variant_get(target, "$", "double")
+    same = lambda as_type: F.try_variant_get(v, "$", as_type) == F.try_variant_get(target, "$", as_type)
+    # Doubles cannot tell large integers apart; decimals do where both fit.
+    number = same("double") & F.coalesce(same("decimal(38,10)"), F.lit(True))
     return (kv == kt) & (
         F.when(kv == "STRING", v.cast("string") == target.cast("string"))
         .when(kv == "BOOLEAN", F.try_variant_get(v, "$", "boolean") == F.try_variant_get(target, "$", "boolean"))
@@ -78,7 +80,7 @@ def to_number(v: Column, decimal_type: str) -> Column:
     """A JSON number, or a string that reads wholly as a number, cast to
     ``decimal_type`` rounding half away from zero; null otherwise."""
     k = kind(v)
-    wide = "decimal(38,10)"
+    wide = "decimal(38,26)"  # fine enough that only the last cast rounds
     from_number = F.try_variant_get(v, "$", wide)
     s = v.cast("string")
     from_text = F.when(F.regexp_like(s, F.lit(NUMERIC_TEXT)), s.try_cast(wide))

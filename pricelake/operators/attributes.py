@@ -7,7 +7,11 @@ executors, so the work scales with the catalog and never leaves Spark.
 
 from __future__ import annotations
 
-import uuid
+import json
+import re
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,30 +99,41 @@ def json_length(products: DataFrame, more_than: int = 3) -> DataFrame:
             .where(F.col("attribute_count") > more_than))
 
 
+def _like(pattern: str) -> re.Pattern:
+    """A SQL LIKE pattern as a regular expression for the whole string."""
+    parts = re.findall(r"\\.|.", pattern, re.S)
+    wild = {"%": ".*", "_": "."}
+    return re.compile("".join(wild.get(x) or re.escape(x[-1]) for x in parts), re.S)
+
+
+def first_path(document, matches: re.Pattern) -> str | None:
+    """Path of the first matching string of a parsed document, depth first:
+    members by key, elements by index."""
+    waiting = [("$", document)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, str) and matches.fullmatch(value):
+            return path
+        if isinstance(value, dict):
+            waiting += [(f"{path}.{k}", value[k]) for k in sorted(value, reverse=True)]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[{i}]", value[i]) for i in reversed(range(len(value)))]
+    return None
+
+
 def json_search(products: DataFrame, pattern: str = "Apple") -> DataFrame:
     """Path of the first string value matching a LIKE ``pattern``, at any depth.
 
-    Documents are walked with a recursive query: every level explodes
-    objects and arrays into their members, carrying the path as text and as
-    a sortable key (member position by key order, or array index). The
-    first match in depth-first order is the smallest such key.
-    """
-    view = f"_json_search_{uuid.uuid4().hex}"
-    products.select("id", "name", "attributes").createOrReplaceTempView(view)
-    spark = products.sparkSession
-    sql = f"""
-    WITH RECURSIVE nodes(id, name, path_key, path_text, v) AS (
-      SELECT id, name, CAST(array() AS array<struct<pos:int,key:string>>), '$', try_parse_json(attributes)
-      FROM {view} WHERE try_parse_json(attributes) IS NOT NULL
-      UNION ALL
-      SELECT n.id, n.name, array_append(n.path_key, named_struct('pos', e.pos, 'key', e.key)),
-             concat(n.path_text, CASE WHEN e.key IS NULL THEN concat('[', e.pos, ']') ELSE concat('.', e.key) END),
-             e.value
-      FROM nodes n, LATERAL variant_explode(n.v) e
-    )
-    SELECT id, name, min_by(path_text, path_key) AS path_to_apple
-    FROM nodes
-    WHERE schema_of_variant(v) = 'STRING' AND CAST(v AS STRING) LIKE :pattern
-    GROUP BY id, name
+    Every document is walked inside its own row, so neither the number of rows
+    nor the size of documents is limited, and nothing is shuffled.
     """
-    return spark.sql(sql, args={"pattern": pattern})
+    def run(batches):
+        matches = _like(pattern)
+        for batch in batches:
+            paths = [first_path(json.loads(x.as_py()), matches) for x in batch["document"]]
+            out = pa.RecordBatch.from_arrays([batch["id"], batch["name"], pa.array(paths, pa.string())],
+                                             ["id", "name", "path_to_apple"])
+            yield out.filter(pc.is_valid(out["path_to_apple"]))
+
+    documents = products.select("id", "name", F.to_json(J.parse("attributes")).alias("document"))
+    return documents.where(F.col("document").isNotNull()).mapInArrow(run, "id long, name string, path_to_apple string")

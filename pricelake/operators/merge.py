@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelake.functions import columns as C
 from pricelake.functions import jsonpath as J
 from pricelake.functions import merge_patch as MP
 from pricelake.operators import series as S
@@ -259,27 +260,29 @@ def upsert_catalog(products: DataFrame, categories: DataFrame, competitors: Data
             .unionByName(fresh.select(*CATALOG_COLUMNS)).unionByName(untouched))
 
 
-def catalog_to_products(catalog: DataFrame, categories: DataFrame, competitors: DataFrame) -> DataFrame:
-    """Catalog rows (names) back to the stored products layout (ids)."""
+def catalog_to_products(catalog: DataFrame, categories: DataFrame, competitors: DataFrame,
+                        stored: DataFrame) -> DataFrame:
+    """Catalog rows (names) back to the stored products layout (ids).
+
+    A stored id that points to no known name has no name in the catalog; it is
+    carried over from ``stored``, so untouched products stay as they are.
+    """
+    kept = stored.select("id", F.col("category_id").alias("_category"), F.col("source_competitor_id").alias("_source"))
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")) \
         .dropDuplicates(["category_name"])
     comps = competitors.select(F.col("id").alias("source_competitor_id"), F.col("name").alias("source_name")) \
         .dropDuplicates(["source_name"])
     return (catalog.join(cats, "category_name", "left").join(comps, "source_name", "left")
-            .select("id", "sku", "name", "category_id", "attributes", "source_competitor_id", "first_seen_at",
-                    "updated_at"))
+            .join(kept, "id", "left")
+            .select("id", "sku", "name",
+                    F.when(F.col("category_name").isNull(), F.col("_category")).otherwise(F.col("category_id"))
+                    .alias("category_id"), "attributes",
+                    F.when(F.col("source_name").isNull(), F.col("_source")).otherwise(F.col("source_competitor_id"))
+                    .alias("source_competitor_id"), "first_seen_at", "updated_at"))
 
 
 # --- prices --------------------------------------------------------------------------
 
-def series_ids(batch: DataFrame, products: DataFrame, competitors: DataFrame) -> DataFrame:
-    """Batch rows with the product and competitor ids of their sku and source."""
-    p = products.select(F.col("sku"), F.col("id").alias("product_id")).dropDuplicates(["sku"])
-    c = competitors.select(F.col("name").alias("source"), F.col("id").alias("competitor_id")) \
-        .dropDuplicates(["source"])
-    return batch.join(p, "sku", "left").join(c, "source", "left")
-
-
 def within_batch_time(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows inside the batch's time range, the only ones that can
     share a key with it. The two bounds are collected and pushed down to
@@ -287,7 +290,7 @@ def within_batch_time(history: DataFrame, batch: DataFrame) -> DataFrame:
     lo, hi = batch.agg(F.min("scraped_at"), F.max("scraped_at")).collect()[0]
     if lo is None:
         return history.where(F.lit(False))
-    return history.where(F.col("scraped_at").between(F.lit(lo), F.lit(hi)))
+    return history.where(F.col("scraped_at").between(C.wall_clock(lo), C.wall_clock(hi)))
 
 
 def _batch_series_ids(products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
@@ -396,7 +399,7 @@ def _slice_starts_partition(batches):
             if state == "ok":
                 doc = MP.apply(doc, json.loads(r["composed"]))
             out.append((key, int(r["slice"]), MP.dumps(start), MP.dumps(doc), state,
-                        state == "ok" and doc != original))
+                        state == "ok" and not MP.same(doc, original)))
     yield from _emit(out, _PATCH_COLUMNS)
 
 
@@ -409,7 +412,7 @@ def _last_change_partition(batches):
             doc = json.loads(rows[0]["start"])
             for r in rows:
                 nxt = MP.merge_patch(doc, json.loads(r["patch"]))
-                if nxt != doc:
+                if not MP.same(nxt, doc):
                     last = r["ts"]
                 doc = nxt
         out.append((key, int(slice_), last))

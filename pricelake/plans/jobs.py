@@ -415,10 +415,10 @@ def upsert_competitors(spark, root):
 
 def _upsert(spark, root, mode):
     lake = new_lake(spark, root)
-    catalog = M.upsert_catalog(lake.read("products"), lake.read("categories"), lake.read("competitors"),
-                               _batch(spark, root), mode, _slices(spark))
+    batch, known = _batch(spark, root), lake.read("products")
+    catalog = M.upsert_catalog(known, lake.read("categories"), lake.read("competitors"), batch, mode, _slices(spark))
     staged = lake.stage("catalog", catalog)
-    lake.replace("products", M.catalog_to_products(staged, lake.read("categories"), lake.read("competitors")))
+    lake.replace("products", M.catalog_to_products(staged, *L.register_names(lake, batch), known))
     return staged.select(*M.CATALOG_COLUMNS)
 
 
@@ -435,20 +435,38 @@ def bulk_upsert_products(spark, root):
 
 
 def append_prices(spark, root):
-    lake = new_lake(spark, root)
-    rows = lake.stage("append_prices", M.append_prices(_ph(spark, root), _t(spark, root, "products"),
-                                                       _t(spark, root, "competitors"), _batch(spark, root)))
-    ids = (rows.join(_t(spark, root, "products").select("sku", F.col("id").alias("product_id"))
-                     .dropDuplicates(["sku"]), "sku")
-           .join(_t(spark, root, "competitors").select(F.col("name").alias("competitor_name"),
-                                                       F.col("id").alias("competitor_id")), "competitor_name"))
-    lake.append("price_history", L.next_ids(ids, _ph(spark, root)))
+    return append_new_prices(new_lake(spark, root), _batch(spark, root), _slices(spark))
+
+
+def append_new_prices(lake, batch, slice_rows):
+    """Append the batch's new observations to the lake's history and return
+    them. New products and competitors are stored first, so none is left out."""
+    history = lake.read("price_history")
+    rows = lake.stage("append_prices", M.append_prices(history, lake.read("products"), lake.read("competitors"), batch))
+    products, competitors = L.register_series(lake, batch, slice_rows)
+    lake.append("price_history", L.next_ids(L.with_series_ids(rows, products, competitors), history))
     return rows
 
 
 def upsert_prices(spark, root):
-    return M.upsert_prices(_ph(spark, root), _t(spark, root, "products"), _t(spark, root, "competitors"),
-                           _batch(spark, root))
+    return upsert_batch_prices(new_lake(spark, root), _batch(spark, root), _slices(spark))
+
+
+def upsert_batch_prices(lake, batch, slice_rows):
+    """Rewrite the stored observations that the batch repeats, append the
+    others, and return one row per batch key."""
+    history = lake.read("price_history")
+    known, names = lake.read("products"), lake.read("competitors")
+    rows = lake.stage("upsert_prices", M.upsert_prices(history, known, names, batch))
+    key = ["sku", "competitor_name", "scraped_at"]
+    touched = M.stored_keys(history, known, names, batch).select(*key, "id").join(
+        rows.select(*key, "price", "in_stock"), key).select("id", "price", "in_stock").dropDuplicates(["id"])
+    changed = M.within_batch_time(history, batch).drop("price", "in_stock").join(touched, "id")
+    products, competitors = L.register_series(lake, batch, slice_rows)
+    new = L.next_ids(L.with_series_ids(rows.where("not existed"), products, competitors), history)
+    lake.correct_prices(lake.stage("changed_prices", changed))
+    lake.append("price_history", new)
+    return rows
 
 
 def previous_observation(spark, root):

@@ -105,7 +105,19 @@ class Lake:
         parts = [p for p in (base, extra) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._corrected(rows) if name == "price_history" else rows
+
+    def _corrected(self, history: DataFrame) -> DataFrame:
+        """The history with the latest correction in place of each corrected row."""
+        root = os.path.join(self.path, "price_history", "corrections")
+        if not _exists(self.spark, root):
+            return history
+        names = history.columns
+        made = T.StructType([*schemas.ALL["price_history"].fields, T.StructField("corrected_at", T.LongType())])
+        latest = (self.spark.read.schema(made).parquet(root).groupBy("id")
+                  .agg(F.max_by(F.struct(*names), "corrected_at").alias("_r")).select("_r.*"))
+        return history.join(latest.select("id"), "id", "left_anti").select(*names).unionByName(latest)
 
     def _runs(self) -> DataFrame:
         base = self._base("scrape_runs", schemas.SCRAPE_RUNS)
@@ -148,6 +160,12 @@ class Lake:
         else:
             out.write.mode("append").parquet(root)
 
+    def correct_prices(self, df: DataFrame) -> None:
+        """Rewrite stored observations by id. Only the changed rows are
+        written; readers take them in place of the old ones."""
+        (df.select(*_schema("price_history").fieldNames()).withColumn("corrected_at", F.lit(time.time_ns()))
+         .write.mode("append").parquet(os.path.join(self.path, "price_history", "corrections")))
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result once (cutting its lineage) and
         read it back, so that ids drawn while computing it stay fixed."""

@@ -78,7 +78,7 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
         before = (touched.where(F.col("scraped_at") < F.col("_t0"))
                   .groupBy(*KEYS).agg(F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_b"))
                   .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
-        after = (history.where(F.col("scraped_at") >= F.lit(earliest)).select(*cols).join(late, KEYS)
+        after = (history.where(F.col("scraped_at") >= H.C.wall_clock(earliest)).select(*cols).join(late, KEYS)
                  .where(F.col("scraped_at") >= F.col("_t0")).select(*cols))
         parts += [before, after]
     rows = new
@@ -88,6 +88,32 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
     return H.alerts_from_steps(steps.where(F.col("_new")))
 
 
+def register_names(lake: Lake, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's new categories and competitors; return both tables."""
+    names = batch.groupBy(F.col("source").alias("name")).agg(F.min("scraped_at").alias("first_seen"))
+    competitors = lake.replace("competitors", M.ensure_competitors(lake.read("competitors"), names))
+    categories = lake.replace("categories",
+                              M.ensure_categories(lake.read("categories"), batch.select(F.col("category").alias("name"))))
+    return categories, competitors
+
+
+def register_series(lake: Lake, batch: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Store the products and competitors that a price batch names and the lake
+    lacks, leaving known products alone; return both tables."""
+    categories, competitors = register_names(lake, batch)
+    known = lake.read("products")
+    new = batch.join(known.select("sku"), "sku", "left_anti")
+    catalog = M.upsert_catalog(known, categories, competitors, new, "shallow", slice_rows)
+    return lake.replace("products", M.catalog_to_products(catalog, categories, competitors, known)), competitors
+
+
+def with_series_ids(rows: DataFrame, products: DataFrame, competitors: DataFrame) -> DataFrame:
+    """Add product_id and competitor_id to rows of sku and competitor_name."""
+    by_sku = products.groupBy("sku").agg(F.min("id").alias("product_id"))
+    by_name = competitors.groupBy(F.col("name").alias("competitor_name")).agg(F.min("id").alias("competitor_id"))
+    return rows.join(by_sku, "sku").join(by_name, "competitor_name")
+
+
 def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> LoadResult:
     """Load canonical records (``batch_id, seq, source, scraped_at`` plus the
     record fields) into the lake."""
@@ -101,18 +127,14 @@ def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLI
     seen = lake.read("quarantine_records").select(*Rec.RECORD_KEY, "source")
     lake.append("quarantine_records", invalid.join(seen, [*Rec.RECORD_KEY, "source"], "left_anti"))
 
-    names = valid.groupBy(F.col("source").alias("name")).agg(F.min("scraped_at").alias("first_seen"))
-    competitors = lake.replace("competitors", M.ensure_competitors(lake.read("competitors"), names))
-    categories = lake.replace("categories",
-                              M.ensure_categories(lake.read("categories"), valid.select(F.col("category").alias("name"))))
-    catalog = M.upsert_catalog(lake.read("products"), categories, competitors, valid, "shallow", slice_rows)
-    products = lake.replace("products", M.catalog_to_products(catalog, categories, competitors))
+    categories, competitors = register_names(lake, valid)
+    known = lake.read("products")
+    catalog = M.upsert_catalog(known, categories, competitors, valid, "shallow", slice_rows)
+    products = lake.replace("products", M.catalog_to_products(catalog, categories, competitors, known))
 
     history = lake.read("price_history")
     fresh = M.append_prices(history, products, competitors, valid)
-    ids = (fresh.join(products.select(F.col("sku"), F.col("id").alias("product_id")).dropDuplicates(["sku"]), "sku")
-           .join(competitors.select(F.col("name").alias("competitor_name"), F.col("id").alias("competitor_id")),
-                 "competitor_name"))
+    ids = with_series_ids(fresh, products, competitors)
     stored = lake.stage("new_prices", next_ids(ids, history).withColumnRenamed("competitor_name", "source"))
 
     if not lake.has_snapshot("series_tail"):

@@ -50,7 +50,7 @@ def reassess(stored: DataFrame | None, new: DataFrame, slice_rows: int) -> tuple
                   .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
         earliest = new.agg(F.min("scraped_at")).collect()[0][0]
         # Stored rows from the earliest new row on: a range pushed down to the scan.
-        after = (stored.where(F.col("scraped_at") >= F.lit(earliest)).join(start, KEYS)
+        after = (stored.where(F.col("scraped_at") >= H.C.wall_clock(earliest)).join(start, KEYS)
                  .where(position >= F.col("_t0")).select(*COLUMNS))
         rows = new.unionByName(before.unionByName(after).withColumn("_new", F.lit(False)))
     w = S.series_window(KEYS, S.SERIES_ORDER)
