@@ -61,7 +61,7 @@ class _Model:
         self.odds = tuple(self.sure[k][self.at[k]] + rows * _CONFIDENCE for k in (0, 1))
         first, second = self.right[0][self.odds[0]].astype(np.int64), self.right[1][self.odds[1]].astype(np.int64)
         one = first * _WEIGHT
-        return self.guess[0][long], self.guess[1][short], one, one + ((4096 - first) * second >> 12) * _WEIGHT
+        return self.guess[0][long], self.guess[1][short], one, one + (((4096 - first) * second >> 12) + 1) * _WEIGHT
 
     def learn(self, ids: np.ndarray) -> None:
         """Take the true ids of the step that was predicted last."""

@@ -81,6 +81,12 @@ def test_ids_round_trip(ids, times):
     assert (idcoder.decode(idcoder.encode(ids)) == ids).all()
 
 
+def test_rare_predictions_keep_a_part_of_the_range():
+    # The longer context is nearly always right, then only the shorter one is.
+    ids = np.array(([1, 2, 3, 4] * 900 + [9, 2, 8, 2, 3, 7, 3, 4] * 20) * 3 + [5, 2, 3, 4, 6, 3, 4, 1] * 50)
+    assert (idcoder.decode(idcoder.encode(ids)) == ids).all()
+
+
 def test_damage_is_noticed():
     data = bytearray(idcoder.encode(np.arange(5000) % 70))
     data[-40] ^= 1
