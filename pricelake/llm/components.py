@@ -27,7 +27,15 @@ def _contract(links: DataFrame, upwards: bool) -> DataFrame:
     else:
         moved = seen.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
-    return moved.where("a > b").distinct()
+    return moved.where("a > b")
+
+
+def _stars_only(links: DataFrame) -> bool:
+    """Whether every vertex is either the smallest of its links or has just one."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    mixed = F.count_if((F.col("above") > 1) | ((F.col("above") > 0) & (F.col("below") > 0)))
+    return not ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")).agg(mixed).first()[0]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,12 +48,7 @@ def components(links: DataFrame) -> DataFrame:
     links = staged(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        links = staged(_contract(_contract(links, upwards=True), upwards=False), "links")
+    while not _stars_only(links):
+        links = staged(_contract(_contract(links, upwards=True), upwards=False).distinct(), "links")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
         links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())

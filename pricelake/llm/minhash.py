@@ -104,7 +104,7 @@ def _stars(members: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
     others = open_members.where("part <> least")
     first = others.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(attempt))).alias("id"))
     more = others.where(F.pmod(F.xxhash64("id", F.lit(attempt)), F.col("size")) < (1 << min(3 * attempt, 60)) - 1)
-    hubs = first.select("id").union(more.select("id")).distinct()
+    hubs = staged(first.select("id").union(more.select("id")).distinct(), "hubs")
     centres = open_members.join(hubs, "id").select(
         "bucket", F.col("id").alias("hub"), F.col("part").alias("hub_part"), F.col("n").alias("hub_n"))
     pairs = open_members.join(centres, "bucket").where("part <> hub_part").select(
@@ -130,7 +130,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = staged(members.join(shared, "bucket"), "buckets")
     texts = documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = staged(shingle_sets(texts.dropDuplicates(["doc_id"]), words), "shingles")
-    links, parts, attempt = None, None, 0
+    parts, attempt = None, 0
     while True:
         named = members.withColumn("part", F.col("id")) if parts is None else members.join(
             parts, "id", "left").select("id", "n", "bucket", F.coalesce("component_id", "id").alias("part"))
@@ -140,10 +140,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         common = F.size(F.array_intersect("a_set", "b_set"))
         confirmed = pairs.join(side("a"), "a").join(side("b"), "b").where(
             100 * common >= percent * (F.col("fewer") + F.col("more") - common)).select("a", "b")
-        confirmed, hubs = staged(confirmed, "links"), staged(hubs, "hubs")
-        if parts is None or not confirmed.isEmpty():
-            links = confirmed if links is None else links.union(confirmed)
-            parts = components(links)
+        confirmed = staged(confirmed, "links")
+        if parts is None:
+            parts = components(confirmed)
+        elif not confirmed.isEmpty():
+            # The groups so far stand for all earlier links.
+            parts = components(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(confirmed))
         if hubs.isEmpty():
             break
         members = members.join(hubs, "id", "left_anti")
