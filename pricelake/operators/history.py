@@ -176,6 +176,10 @@ ALERT_COLUMNS = ["observation_id", "alert_type", "product_id", "competitor_id",
                  "new_price", "pct_change", "created_at"]
 
 
+#: Percentages from which a drop and a rise in price raise an alert.
+ALERT_LIMITS = (C.PRICE_DROP_PCT, C.PRICE_INCREASE_PCT)
+
+
 def alerts_from_steps(steps: DataFrame, drop_pct: float = C.PRICE_DROP_PCT,
                       increase_pct: float = C.PRICE_INCREASE_PCT) -> DataFrame:
     """Explode each step into its price alert and stock alert (0, 1 or 2 rows).
@@ -202,9 +206,10 @@ def alerts_from_steps(steps: DataFrame, drop_pct: float = C.PRICE_DROP_PCT,
                     F.col("scraped_at").alias("created_at")))
 
 
-def generate_alerts(history: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
+def generate_alerts(history: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS,
+                    limits: tuple[float, float] = ALERT_LIMITS) -> DataFrame:
     """Every price and stock alert the whole stored history raises."""
-    return alerts_from_steps(_steps(history, slice_rows))
+    return alerts_from_steps(_steps(history, slice_rows), *limits)
 
 
 GENERATE_ALERTS_SQL = """

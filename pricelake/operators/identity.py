@@ -2,9 +2,8 @@
 
 An auto-increment counter needs one writer; here a new row's id is a
 64-bit hash of its natural key, which every task computes on its own and
-which a replay reproduces. Hash collisions (with existing ids or between
-new keys) are re-hashed with the next salt; two rounds are applied, and
-the audit's unique-id rule reports anything left.
+which a replay reproduces. The few keys whose hash is taken, by a stored id or
+by another new key, are numbered in a range above all hashes instead.
 """
 
 from __future__ import annotations
@@ -13,25 +12,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MASK = (1 << 62) - 1
-ROUNDS = 2
+#: Hashed ids start above the small sequential ids that tables begin with, and
+#: end below the range of keys whose hash is taken.
+LOWEST, SPARE = 1 << 40, (1 << 62) + (1 << 41)
 
 
-def _hashed(key: str, salt: int):
-    # Positive and above any small sequential id range the tables start with.
-    return (F.xxhash64(F.col(key), F.lit(salt)).bitwiseAND(F.lit(MASK)) + F.lit(1 << 40)).cast("long")
+def _hashed(key: str):
+    return (F.xxhash64(F.col(key), F.lit(0)).bitwiseAND(F.lit(MASK)) + F.lit(LOWEST)).cast("long")
 
 
-def assign_ids(new_keys: DataFrame, key: str, existing_ids: DataFrame) -> DataFrame:
+def assign_ids(new_keys: DataFrame, key: str, existing_ids: DataFrame, hashed=_hashed) -> DataFrame:
     """Give every row of ``new_keys`` (distinct ``key`` values) a new ``id``
     distinct from ``existing_ids.id`` and from each other."""
     taken = existing_ids.select(F.col("id").alias("_taken")).distinct()
-    out = new_keys.withColumn("id", _hashed(key, 0))
-    for salt in range(1, ROUNDS + 1):
-        # A new id clashes when it is taken already or when a smaller key has it.
-        first_key = F.min(key).over(Window.partitionBy("id"))
-        marked = (out.join(taken, out["id"] == taken["_taken"], "left")
-                  .withColumn("_clash", F.col("_taken").isNotNull() | (F.col(key) != first_key))
-                  .drop("_taken"))
-        out = marked.withColumn("id", F.when(F.col("_clash"), _hashed(key, salt)).otherwise(F.col("id"))) \
-            .drop("_clash")
-    return out
+    out = new_keys.withColumn("id", hashed(key))
+    # Of new keys with one hash, the smallest keeps it.
+    first_key = F.min(key).over(Window.partitionBy("id"))
+    marked = (out.join(taken, out["id"] == taken["_taken"], "left")
+              .withColumn("_clash", F.col("_taken").isNotNull() | (F.col(key) != first_key)).drop("_taken"))
+    top = existing_ids.agg(F.greatest(F.max("id"), F.lit(SPARE)).alias("_top"))
+    # Two hashes of 62 bits are hardly ever equal, so this window has next to no rows.
+    spare = (marked.where("_clash").withColumn("_n", F.row_number().over(Window.orderBy(key))).join(F.broadcast(top))
+             .withColumn("id", F.col("_top") + F.col("_n")))
+    return marked.where("not _clash").drop("_clash").unionByName(spare.drop("_clash", "_n", "_top"))

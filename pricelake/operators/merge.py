@@ -8,6 +8,7 @@ updated in place: callers write the result as a new snapshot or append it.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 import pandas as pd
@@ -137,29 +138,21 @@ _APPLY_SCHEMA = "key string, doc string"
 
 
 def _groups(batches, keys: list[str]):
-    """Contiguous groups of rows from sorted Arrow batches: yields
-    ``(key values, rows)`` with each group's rows as dicts, in order.
+    """``(key values, rows)`` of each group in sorted batches, rows as dicts.
 
-    Rows arrive sorted by ``keys`` within the partition, so a group may
-    span batches but never interleaves with another; only one group is
-    held in memory at a time.
+    Rows arrive sorted by ``keys`` within the partition, so a group may span
+    batches but never interleaves with another. Groups and rows are passed on
+    as they come, never gathered.
     """
-    current, rows = None, []
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = tuple(row[c] for c in keys)
-            if k != current:
-                if rows:
-                    yield current, rows
-                current, rows = k, []
-            rows.append(row)
-    if rows:
-        yield current, rows
+    rows = (row for pdf in batches for row in pdf.to_dict("records"))
+    return itertools.groupby(rows, key=lambda row: tuple(row[c] for c in keys))
 
 
-def _emit(records: list[tuple], columns: list[str], chunk: int = 4096):
-    for start in range(0, len(records), chunk):
-        yield pd.DataFrame(records[start:start + chunk], columns=columns)
+def _frames(records, columns: list[str], chunk: int = 256):
+    """Records as data frames of at most ``chunk`` rows."""
+    records = iter(records)
+    while part := list(itertools.islice(records, chunk)):
+        yield pd.DataFrame(part, columns=columns)
 
 
 def _sorted_partitions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -167,32 +160,34 @@ def _sorted_partitions(df: DataFrame, keys: list[str], order: list[str]) -> Data
     return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
-def _compose_partition(batches):
-    out = []
+def _composed(batches):
     for (key, slice_), rows in _groups(batches, ["key", "slice"]):
-        nodes = []
+        node = MP.IDENTITY
         for r in rows:
             ok, value = MP.loads_or_none(r["patch"])
             if ok:
-                nodes.append(MP.from_patch(value))
-        out.append((key, int(slice_), json.dumps(MP.compose_all(nodes) if nodes else MP.IDENTITY)))
-        if len(out) >= 4096:
-            yield from _emit(out, ["key", "slice", "composed"])
-            out = []
-    yield from _emit(out, ["key", "slice", "composed"])
+                node = MP.compose(node, MP.from_patch(value))
+        yield key, int(slice_), json.dumps(node)
 
 
-def _apply_partition(batches):
-    out = []
+def _compose_partition(batches):
+    return _frames(_composed(batches), ["key", "slice", "composed"])
+
+
+def _applied(batches):
     for (key,), rows in _groups(batches, ["key"]):
-        stored = [r for r in rows if r["slice"] < 0]
-        ok, doc = MP.loads_or_none(stored[0]["composed"] if stored else None)
-        doc = doc if ok else {}
+        doc = {}
         for r in rows:
-            if r["slice"] >= 0:
+            if r["slice"] < 0:  # the stored document sorts before its patches
+                ok, stored = MP.loads_or_none(r["composed"])
+                doc = stored if ok else {}
+            else:
                 doc = MP.apply(doc, json.loads(r["composed"]))
-        out.append((key, MP.dumps(doc)))
-    yield from _emit(out, ["key", "doc"])
+        yield key, MP.dumps(doc)
+
+
+def _apply_partition(batches):
+    return _frames(_applied(batches), ["key", "doc"])
 
 
 def fold_patches(patches: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
@@ -283,14 +278,14 @@ def catalog_to_products(catalog: DataFrame, categories: DataFrame, competitors:
 
 # --- prices --------------------------------------------------------------------------
 
-def within_batch_time(history: DataFrame, batch: DataFrame) -> DataFrame:
+def within_batch_time(history: DataFrame, batch: DataFrame, time: str = "scraped_at") -> DataFrame:
     """Stored rows inside the batch's time range, the only ones that can
     share a key with it. The two bounds are collected and pushed down to
     the Parquet scan (and to the scrape-date partitions of the lake)."""
     lo, hi = batch.agg(F.min("scraped_at"), F.max("scraped_at")).collect()[0]
     if lo is None:
         return history.where(F.lit(False))
-    return history.where(F.col("scraped_at").between(C.wall_clock(lo), C.wall_clock(hi)))
+    return history.where(F.col(time).between(C.wall_clock(lo), C.wall_clock(hi)))
 
 
 def _batch_series_ids(products: DataFrame, competitors: DataFrame, batch: DataFrame) -> DataFrame:
@@ -385,40 +380,45 @@ _PATCH_SCHEMA = T.StructType([
 _PATCH_COLUMNS = [f.name for f in _PATCH_SCHEMA.fields]
 
 
-def _slice_starts_partition(batches):
-    out = []
+def _slice_starts(batches):
     for (key,), rows in _groups(batches, ["key"]):
-        stored = [r for r in rows if r["slice"] < 0]
-        state = stored[0]["stored_state"] if stored else "ok"
-        ok, doc = MP.loads_or_none(stored[0]["composed"] if stored else None)
-        original = doc
+        state, doc, original = "ok", None, None
         for r in rows:
-            if r["slice"] < 0:
+            if r["slice"] < 0:  # the stored document sorts before its patches
+                state = r["stored_state"]
+                _, doc = MP.loads_or_none(r["composed"])
+                original = doc
                 continue
             start = doc
             if state == "ok":
                 doc = MP.apply(doc, json.loads(r["composed"]))
-            out.append((key, int(r["slice"]), MP.dumps(start), MP.dumps(doc), state,
-                        state == "ok" and not MP.same(doc, original)))
-    yield from _emit(out, _PATCH_COLUMNS)
+            yield (key, int(r["slice"]), MP.dumps(start), MP.dumps(doc), state,
+                   state == "ok" and not MP.same(doc, original))
 
 
-def _last_change_partition(batches):
-    out = []
+def _slice_starts_partition(batches):
+    return _frames(_slice_starts(batches), _PATCH_COLUMNS)
+
+
+def _last_changes(batches):
     for (key, slice_), rows in _groups(batches, ["key", "slice"]):
-        state = rows[0]["stored_state"]
-        last = None
-        if state == "ok":
-            doc = json.loads(rows[0]["start"])
-            for r in rows:
-                nxt = MP.merge_patch(doc, json.loads(r["patch"]))
-                if not MP.same(nxt, doc):
-                    last = r["ts"]
-                doc = nxt
-        out.append((key, int(slice_), last))
-    frame = pd.DataFrame(out, columns=["key", "slice", "last_change"])
-    frame["last_change"] = pd.to_datetime(frame["last_change"])
-    yield frame
+        doc, last, first = None, None, True
+        for r in rows:
+            if r["stored_state"] != "ok":
+                continue
+            if first:
+                doc, first = json.loads(r["start"]), False
+            after = MP.merge_patch(doc, json.loads(r["patch"]))
+            if not MP.same(after, doc):
+                last = r["ts"]
+            doc = after
+        yield key, int(slice_), last
+
+
+def _last_change_partition(batches):
+    for frame in _frames(_last_changes(batches), ["key", "slice", "last_change"]):
+        frame["last_change"] = pd.to_datetime(frame["last_change"])
+        yield frame
 
 
 def patch_attributes(products: DataFrame, patches: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:

@@ -441,10 +441,11 @@ def append_prices(spark, root):
 def append_new_prices(lake, batch, slice_rows):
     """Append the batch's new observations to the lake's history and return
     them. New products and competitors are stored first, so none is left out."""
-    history = lake.read("price_history")
+    history = L.history_around(lake, batch)
     rows = lake.stage("append_prices", M.append_prices(history, lake.read("products"), lake.read("competitors"), batch))
     products, competitors = L.register_series(lake, batch, slice_rows)
-    lake.append("price_history", L.next_ids(L.with_series_ids(rows, products, competitors), history))
+    lake.append("price_history", L.with_next_ids(
+        lake, "price_history", L.with_series_ids(rows, products, competitors), [*L.KEYS, "scraped_at"]))
     return rows
 
 
@@ -455,7 +456,7 @@ def upsert_prices(spark, root):
 def upsert_batch_prices(lake, batch, slice_rows):
     """Rewrite the stored observations that the batch repeats, append the
     others, and return one row per batch key."""
-    history = lake.read("price_history")
+    history = L.history_around(lake, batch)
     known, names = lake.read("products"), lake.read("competitors")
     rows = lake.stage("upsert_prices", M.upsert_prices(history, known, names, batch))
     key = ["sku", "competitor_name", "scraped_at"]
@@ -463,7 +464,8 @@ def upsert_batch_prices(lake, batch, slice_rows):
         rows.select(*key, "price", "in_stock"), key).select("id", "price", "in_stock").dropDuplicates(["id"])
     changed = M.within_batch_time(history, batch).drop("price", "in_stock").join(touched, "id")
     products, competitors = L.register_series(lake, batch, slice_rows)
-    new = L.next_ids(L.with_series_ids(rows.where("not existed"), products, competitors), history)
+    new = L.with_next_ids(lake, "price_history", L.with_series_ids(rows.where("not existed"), products, competitors),
+                          [*L.KEYS, "scraped_at"])
     lake.correct_prices(lake.stage("changed_prices", changed))
     lake.append("price_history", new)
     return rows

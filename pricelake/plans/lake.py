@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pricelake import schemas
 from pricelake.sources.tables import read_table
 
-SNAPSHOT_TABLES = ("competitors", "categories", "products", "series_tail")
+LAST_IDS = ("price_history_last_id", "price_alerts_last_id")
+SNAPSHOT_TABLES = ("competitors", "categories", "products", "series_tail", *LAST_IDS)
 PARTITION_COLUMN = "scrape_date"
 
 RUN_EVENTS = T.StructType([
@@ -83,17 +84,32 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return read_table(self.spark, self.base, name, schema)
 
-    def _appended(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def _appended(self, name: str, schema: T.StructType, days: tuple | None = None) -> DataFrame | None:
         root = os.path.join(self.path, name, "appends")
         if not _exists(self.spark, root):
             return None
         if name == "price_history":
             full = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
-            return (self.spark.read.schema(full).option("basePath", root).parquet(root)
-                    .select(*schema.fieldNames()))
+            rows = self.spark.read.schema(full).option("basePath", root).parquet(root)
+            if days:
+                rows = rows.where(F.col(PARTITION_COLUMN).between(*map(F.lit, days)))
+            return rows.select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(root)
 
-    def read(self, name: str) -> DataFrame:
+    def appended(self, name: str) -> DataFrame:
+        """The rows that loads have appended, without those of the base folder."""
+        rows = self._appended(name, _schema(name))
+        return self.spark.createDataFrame([], _schema(name)) if rows is None else rows
+
+    def last_id(self, name: str) -> int:
+        """The highest id given out for a table. Only before the first load is
+        the table itself searched for it."""
+        mark = f"{name}_last_id"
+        return self.read(mark if self.has_snapshot(mark) else name).agg(F.max("id")).first()[0] or 0
+
+    def read(self, name: str, days: tuple | None = None) -> DataFrame:
+        """A table as it stands. ``days``, a first and a last date, lets price
+        history skip the folders of other dates."""
         if name == "scrape_runs":
             return self._runs()
         schema = _schema(name)
@@ -101,7 +117,7 @@ class Lake:
             snap = self._snapshot_dir(name)
             return self.spark.read.schema(schema).parquet(snap) if snap else self._base(name, schema)
         base = self._base(name, schema) if name in schemas.ALL else None
-        extra = self._appended(name, schema)
+        extra = self._appended(name, schema, days)
         parts = [p for p in (base, extra) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -183,6 +199,8 @@ SERIES_TAIL = T.StructType([
 def _schema(name: str) -> T.StructType:
     if name == "series_tail":
         return SERIES_TAIL
+    if name in LAST_IDS:
+        return T.StructType([T.StructField("id", T.LongType())])
     return schemas.ALL.get(name) or QUARANTINE.get(name) or RUN_EVENTS
 
 

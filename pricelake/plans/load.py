@@ -10,9 +10,10 @@ stores no price or alert twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators import history as H
@@ -24,6 +25,8 @@ from pricelake.sources import records as Rec
 
 KEYS = list(S.SERIES_KEYS)
 ALERT_KEY = ["product_id", "competitor_id", "created_at", "alert_type"]
+#: Rows that one task numbers.
+ROWS_PER_BLOCK = 1_000_000
 
 
 @dataclass
@@ -36,19 +39,31 @@ class LoadResult:
     alerts: DataFrame     # alerts appended: observation_id, alert_type, ...
 
 
-def next_ids(df: DataFrame, existing: DataFrame) -> DataFrame:
-    """Add ``id``: above every existing id and unique within ``df``.
+def with_next_ids(lake: Lake, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``id`` to new rows of a table: numbers without gaps above its last one.
 
-    ``monotonically_increasing_id`` is unique across tasks without a global
-    counter; the caller stages the result so the ids are drawn once.
+    ``key`` tells the rows apart. The numbers are set aside before they are
+    used, so a load that stops wastes some but never repeats one.
     """
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
-    return (df.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
-            .withColumn("id", F.col("_top") + 1 + F.monotonically_increasing_id()).drop("_k", "_top"))
+    rows = lake.stage("unnumbered", rows)
+    last, total = lake.last_id(name), rows.count()
+    lake.replace(f"{name}_last_id", lake.spark.range(1).select(F.lit(last + total).alias("id")))
+    blocks = rows.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(total // ROWS_PER_BLOCK + 1)))
+    counts = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_block", (F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(*key))
+    return (blocks.withColumn("_place", place).join(before, "_block")
+            .withColumn("id", F.lit(last) + F.col("_before") + F.col("_place")).drop("_block", "_before", "_place"))
+
+
+def history_around(lake: Lake, batch: DataFrame) -> DataFrame:
+    """The stored history without folders of dates that the batch doesn't touch."""
+    first, last = batch.agg(F.min("scraped_at"), F.max("scraped_at")).first()
+    return lake.read("price_history", None if first is None else (first.date(), last.date()))
 
 
 def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int,
-                        tail: DataFrame | None = None) -> DataFrame:
+                        tail: DataFrame | None = None, limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
     """Alerts raised by newly stored rows, each compared with the row before
     it among all stored rows of its series.
 
@@ -85,7 +100,7 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
     for p in parts:
         rows = rows.unionByName(p.withColumn("_new", F.lit(False)))
     steps = H._steps(rows, slice_rows)
-    return H.alerts_from_steps(steps.where(F.col("_new")))
+    return H.alerts_from_steps(steps.where(F.col("_new")), *limits)
 
 
 def register_names(lake: Lake, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,9 +129,14 @@ def with_series_ids(rows: DataFrame, products: DataFrame, competitors: DataFrame
     return rows.join(by_sku, "sku").join(by_name, "competitor_name")
 
 
-def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> LoadResult:
+def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS,
+                 limits: tuple[float, float] = H.ALERT_LIMITS) -> LoadResult:
     """Load canonical records (``batch_id, seq, source, scraped_at`` plus the
-    record fields) into the lake."""
+    record fields) into the lake.
+
+    ``limits`` are the percentages from which a drop and a rise in price raise
+    an alert.
+    """
     # Parsing and cleaning run once; every later step reads the staged rows.
     records = lake.stage("records", records.select(*Rec.CONFORMED_COLUMNS).distinct())
     conformed = Rec.conform(records)
@@ -133,16 +153,18 @@ def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLI
     products = lake.replace("products", M.catalog_to_products(catalog, categories, competitors, known))
 
     history = lake.read("price_history")
-    fresh = M.append_prices(history, products, competitors, valid)
+    fresh = M.append_prices(history_around(lake, valid), products, competitors, valid)
     ids = with_series_ids(fresh, products, competitors)
-    stored = lake.stage("new_prices", next_ids(ids, history).withColumnRenamed("competitor_name", "source"))
+    stored = lake.stage("new_prices", with_next_ids(lake, "price_history", ids, [*KEYS, "scraped_at"])
+                        .withColumnRenamed("competitor_name", "source"))
 
     if not lake.has_snapshot("series_tail"):
         lake.replace("series_tail", tail_of(history))
-    alerts = alerts_for_new_rows(history, stored, slice_rows, lake.read("series_tail"))
-    existing_alerts = lake.read("price_alerts").select(*ALERT_KEY)
-    alerts = alerts.join(existing_alerts, ALERT_KEY, "left_anti")
-    alerts = lake.stage("new_alerts", next_ids(alerts, lake.read("price_alerts")))
+    alerts = alerts_for_new_rows(history, stored, slice_rows, lake.read("series_tail"), limits)
+    # Only a load that stopped halfway can have raised the same alerts, at the times of these rows.
+    raised = M.within_batch_time(lake.appended("price_alerts"), stored, "created_at").select(*ALERT_KEY)
+    alerts = lake.stage("new_alerts", with_next_ids(lake, "price_alerts", alerts.join(raised, ALERT_KEY, "left_anti"),
+                                                    ALERT_KEY))
     lake.append("price_alerts", alerts)
     lake.append("price_history", stored)
     return LoadResult(valid=valid, invalid=invalid, stored=stored, alerts=alerts)
@@ -233,9 +255,14 @@ def feed_records(payloads: DataFrame, specs=FD.BUILT_IN) -> DataFrame:
 
 
 def ingest_feeds(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS,
-                 specs=FD.BUILT_IN) -> DataFrame:
-    """Load every non-seed payload as one run of its source; per-source counts."""
-    payloads = FD.distinct_payloads(payloads).where(~F.col("feed").eqNullSafe("seed"))
+                 specs=FD.BUILT_IN, sources: Sequence[str] | None = None,
+                 limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
+    """Load every non-seed payload as one run of its source; per-source counts.
+
+    ``sources`` restricts the load to payloads of these names. ``limits`` are
+    the percentages from which a drop and a rise in price raise an alert.
+    """
+    payloads = FD.distinct_payloads(FD.from_sources(payloads, sources)).where(~F.col("feed").eqNullSafe("seed"))
     payloads = lake.stage("payloads", payloads)
     ledger = lake.stage("ledger", run_ledger(payloads, lake.read("competitors"), specs))
     lake.append("run_events", _ledger_events(ledger, lake.read("competitors"), final=False))
@@ -243,7 +270,7 @@ def ingest_feeds(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SL
     rejects = lake.stage("rejects", FD.parse_rejects(payloads, specs))
     seen = lake.read("quarantine_items").select("payload_id", "position")
     lake.append("quarantine_items", rejects.join(seen, ["payload_id", "position"], "left_anti"))
-    result = load_records(lake, feed_records(payloads, specs), slice_rows)
+    result = load_records(lake, feed_records(payloads, specs), slice_rows, limits)
     lake.append("run_events", _ledger_events(ledger, lake.read("competitors"), final=True))
     runs = (ledger.groupBy(F.col("competitor_name").alias("source"))
             .agg(F.count(F.lit(1)).alias("payloads"),
@@ -267,12 +294,11 @@ def ingest_seed(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SLI
     result = load_records(lake, recs, slice_rows)
     counts = per_source(result)
     k = F.lit(1).alias("_k")
-    doc_counts = docs.agg(F.count(F.lit(1)).alias("documents"), F.count_if(~F.col("ok")).alias("failed_documents"),
-                          F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce(
-                              "sources", F.array().cast("array<string>")))))).cast("long").alias("sources_processed"))
+    doc_counts = docs.agg(F.count(F.lit(1)).alias("documents"), F.count_if(~F.col("ok")).alias("failed_documents"))
+    names = docs.select(F.explode("sources").alias("name")).agg(F.count_distinct("name").alias("sources_processed"))
     totals = counts.agg(F.sum("products_loaded").alias("total_products"), F.sum("prices_recorded").alias("total_prices"),
                         F.sum("alerts_generated").alias("total_alerts"), F.sum("skipped").alias("total_skipped"))
-    return (doc_counts.select("*", k).join(totals.select("*", k), "_k")
+    return (doc_counts.select("*", k).join(names.select("*", k), "_k").join(totals.select("*", k), "_k")
             .select("documents", "failed_documents", "sources_processed",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                       ("total_products", "total_prices", "total_alerts", "total_skipped")]))
