@@ -15,6 +15,7 @@ from pricelake import session
 from pricelake.operators import aggregates as A
 from pricelake.operators import attributes as X
 from pricelake.operators import history as H
+from pricelake.operators import market as K
 from pricelake.operators import merge as M
 from pricelake.operators import quality as Q
 from pricelake.plans import sql as SQL
@@ -200,6 +201,18 @@ def alerts_feed(spark, root):
     return R.alerts_feed(_t(spark, root, "price_alerts"))
 
 
+def category_price_floor(spark, root):
+    return K.category_price_floor(_t(spark, root, "products"), _t(spark, root, "categories"), _ph(spark, root))
+
+
+def alert_threshold_preview(spark, root):
+    return K.alert_threshold_preview(_ph(spark, root), slice_rows=_slices(spark))
+
+
+def source_health(spark, root):
+    return K.source_health(_t(spark, root, "competitors"), _t(spark, root, "scrape_runs"), _ph(spark, root))
+
+
 def run_history(spark, root):
     return R.run_history(_t(spark, root, "scrape_runs"), _t(spark, root, "competitors"))
 
@@ -517,6 +530,19 @@ def ingest_feeds(spark, root):
     return L.ingest_feeds(new_lake(spark, root), _payloads(spark, root), _slices(spark))
 
 
+#: Sources that a configured load takes unless told otherwise, with their base URLs.
+CONFIGURED_SOURCES = {
+    "Corvane Goods": "https://corvane.example",
+    "Larkspur Supply": "https://larkspur.example",
+    "Dunmore Direct": "https://dunmore.example",
+    "Hollin Row": "https://hollinrow.example",
+}
+
+
+def ingest_configured_sources(spark, root):
+    return L.ingest_configured_sources(new_lake(spark, root), _payloads(spark, root), CONFIGURED_SOURCES, _slices(spark))
+
+
 def ingest_seed(spark, root):
     return L.ingest_seed(new_lake(spark, root), _payloads(spark, root), _slices(spark))
 

@@ -285,6 +285,24 @@ def ingest_feeds(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SL
                     F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped")))
 
 
+def ingest_configured_sources(lake: Lake, payloads: DataFrame, sources: dict[str, str],
+                              slice_rows: int = S.DEFAULT_SLICE_ROWS, drop_pct: float = 5.0,
+                              increase_pct: float = 10.0) -> DataFrame:
+    """Load only the payloads of configured sources, as if no others had landed.
+
+    ``sources`` maps names to base URLs. A name that the lake doesn't know is
+    stored with its URL first, even if all its runs fail; known competitors keep
+    theirs. Returns the counts of ``ingest_feeds`` with each source's stored URL.
+    """
+    urls = lake.spark.createDataFrame(list(sources.items()), "name string, listed_url string")
+    landed = M.feed_source_names(FD.from_sources(payloads, list(sources))).join(urls, "name")
+    lake.replace("competitors", M.register_names(lake.read("competitors"), landed, {
+        "created_at": F.col("first_seen"), "base_url": F.col("listed_url")}))
+    counts = ingest_feeds(lake, payloads, slice_rows, sources=list(sources), limits=(-drop_pct, increase_pct))
+    stored = lake.read("competitors").groupBy(F.col("name").alias("source")).agg(F.min_by("base_url", "id").alias("base_url"))
+    return counts.join(stored, "source").select("source", "base_url", *[c for c in counts.columns if c != "source"])
+
+
 def ingest_seed(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
     """Load seed documents (no ledger rows) and return the totals."""
     docs = lake.stage("seed_status", FD.seed_document_status(payloads))
