@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.minhash import near_duplicates
-from pricelake.llm.mixing import mix_sources
+from pricelake.llm.mixing import WORDS, mix_sources
 from pricelake.llm.packing import pack_documents
 from pricelake.llm.repeats import remove_repeats
 from pricelake.llm.staging import staged
@@ -18,6 +18,8 @@ from pricelake.llm.toxicity import held_out, score, train
 
 #: Documents scored at least so high are left out.
 TOXIC = 0.3
+#: Words of the shortest passage that is cut where it repeats.
+PASSAGE = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too. Documents of
-    which nothing is left go."""
-    cut = remove_repeats(docs, 400, keep=True)
-    return cut.where("n_removed = 0 or trim(kept_text) <> ''").select(
+    """Cut passages of more than 50 words that stand elsewhere too. Documents of
+    which no word is left go."""
+    cut = remove_repeats(docs, PASSAGE, keep=True, words=True)
+    return cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(WORDS)).select(
         *[F.col("kept_text").alias(c) if c == "text" else F.length("kept_text").cast("long").alias(c) if c == "n_chars"
           else F.col(c) for c in docs.columns])
 

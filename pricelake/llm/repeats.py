@@ -11,6 +11,9 @@ Equal pieces enter once. In each bucket, the suffixes in order, with the
 lengths of their common prefixes, form an enhanced suffix array; one scan with
 a stack gives its tree of common-prefix intervals. An interval whose suffixes
 have different bytes before them is a maximal repeat.
+
+Lengths can also count words. Each text is then a row of 64-bit word hashes,
+and what is said of bytes here holds for these.
 """
 
 from __future__ import annotations
@@ -26,14 +29,23 @@ from pyspark.sql import types as T
 
 from .grouping import whole_groups
 from .staging import staged
-from .textbytes import as_bytes, gram_hashes, prefix_hashes, sliding_minimum, span_hashes
+from .textbytes import SPACE, as_bytes, gram_hashes, prefix_hashes, runs, sliding_minimum, span_hashes, word_hashes
 
-#: A long text is cut into pieces in steps of so many bytes; a piece starts at most so many suffixes.
+#: A long text is cut into pieces in steps of so many bytes; a piece's suffixes start in at most so many bytes.
 STEP, MOST_STARTS = 1 << 20, 1024
 #: Different pieces that one task takes from a bucket. Larger buckets are resolved by ``_crowded``.
 MOST_PIECES = 8192
 
 
+def _items(text: str | bytes | None, words: bool) -> np.ndarray:
+    """What lengths count: the bytes of a text or the hashes of its words."""
+    return word_hashes(as_bytes(text)) if words else as_bytes(text)
+
+
+def _kind(words: bool) -> type:
+    return np.uint64 if words else np.uint8
+
+
 def text_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Starts, sizes, bucket keys, digests and loop flags of a text's pieces.
 
@@ -43,13 +55,14 @@ def text_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     last; such pieces are flagged.
     """
     gram = max(1, length // 4)
+    step, most_starts = STEP // data.itemsize, MOST_STARTS // data.itemsize
     found = []
-    for at in range(0, len(data) - length + 1, STEP):
-        part = data[at : at + STEP + length - 1]
+    for at in range(0, len(data) - length + 1, step):
+        part = data[at : at + step + length - 1]
         grams = gram_hashes(part, gram)
         least = sliding_minimum(grams, length - gram + 1)
         cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
-        starts = np.union1d(np.append(0, cuts), np.arange(0, len(least), MOST_STARTS))
+        starts = np.union1d(np.append(0, cuts), np.arange(0, len(least), most_starts))
         stops = np.append(starts[1:], len(least))
         ends = stops + length - 1
         heads = np.append(0, np.cumsum(grams[: len(least)] == least))
@@ -60,10 +73,10 @@ def text_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _pieces(length: int):
+def _pieces(length: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = batch["row"].to_numpy(), [text_pieces(as_bytes(x.as_py()), length) for x in batch["text"]]
+            rows, found = batch["row"].to_numpy(), [text_pieces(_items(x.as_py(), words), length) for x in batch["text"]]
             if found:
                 start, size, key, digest, loops = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
@@ -74,18 +87,23 @@ def _pieces(length: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(words: bool):
     """Take the bytes of the wanted pieces out of each text."""
     names = ["key", "crowded", "row", "start", "content"]
-    for batch in batches:
-        out: list[tuple] = []
-        for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
-            data = as_bytes(text.as_py()).tobytes()
-            out += [(w["key"], w["crowded"], row, w["start"], data[w["start"] : w["start"] + w["size"]])
-                    for w in wanted.as_py()]
-        if out:
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], names)
+    width = np.dtype(_kind(words)).itemsize
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple] = []
+            for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
+                data = _items(text.as_py(), words).tobytes()
+                out += [(w["key"], w["crowded"], row, w["start"], data[width * w["start"] : width * (w["start"] + w["size"])])
+                        for w in wanted.as_py()]
+            if out:
+                kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], names)
+
+    return run
 
 
 def interval_tree(common: list[int]) -> tuple[list[int], list[int], list[int], list[int], list[int]]:
@@ -123,15 +141,17 @@ def interval_tree(common: list[int]) -> tuple[list[int], list[int], list[int], l
     return depth, parent, first, last, deepest
 
 
-def suffix_groups(contents: list[bytes], length: int) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+def suffix_groups(contents: list[bytes], length: int,
+                  words: bool = False) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
     """Maximal repeats of at least ``length`` bytes among pieces of text.
 
     Returns (group, parent, size in bytes, occurrences) with occurrences as
     (piece, offset). An occurrence stands in the longest group it belongs to;
     it also belongs to that group's parents. A parent of -1 is none.
     """
-    sizes = np.array([len(x) for x in contents])
-    data = np.frombuffer(b"".join(contents), np.uint8)
+    data = np.frombuffer(b"".join(contents), _kind(words))
+    width = data.itemsize
+    sizes = np.array([len(x) // width for x in contents])
     prefix = prefix_hashes(data)
     begins = np.cumsum(sizes) - sizes
     counts = np.maximum(sizes - length + 1, 0)
@@ -152,7 +172,7 @@ def suffix_groups(contents: list[bytes], length: int) -> list[tuple[int, int, in
     ends = (begins + sizes)[piece]
     whole = data.tobytes()
     names = span_hashes(prefix, at[order], at[order] + length).tolist()
-    keys = [(name, whole[a + length : e]) for name, a, e in zip(names, at[order].tolist(), ends[order].tolist())]
+    keys = [(name, whole[width * (a + length) : width * e]) for name, a, e in zip(names, at[order].tolist(), ends[order].tolist())]
     order = order[sorted(range(len(keys)), key=keys.__getitem__)]
     a, b = at[order[:-1]], at[order[1:]]
     low = np.where(span_hashes(prefix, a, a + length) == span_hashes(prefix, b, b + length), length, 0)
@@ -181,13 +201,13 @@ def suffix_groups(contents: list[bytes], length: int) -> list[tuple[int, int, in
     return [(i, maximal(parent[i]) or -1, depth[i], found) for i, found in members.items()]
 
 
-def _arrays(length: int):
+def _arrays(length: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key"], 2 << 20):
             rows, starts = table["row"].to_pylist(), table["start"].to_pylist()
             name = table["key"][0].as_py()
             out = [(name, group, parent, size, rows[piece], starts[piece] + offset)
-                   for group, parent, size, found in suffix_groups(table["content"].to_pylist(), length)
+                   for group, parent, size, found in suffix_groups(table["content"].to_pylist(), length, words)
                    for piece, offset in found]
             if out:
                 kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
@@ -197,14 +217,14 @@ def _arrays(length: int):
     return run
 
 
-def _crowded(length: int):
+def _crowded(length: int, words: bool):
     """Digests of every suffix's first bytes, for buckets that no task can hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads = []
             for content in batch["content"]:
-                data = as_bytes(content.as_py())
+                data = np.frombuffer(content.as_py(), _kind(words))
                 at = np.arange(len(data) - length + 1)
                 heads.append(span_hashes(prefix_hashes(data), at, at + length).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -213,15 +233,16 @@ def _crowded(length: int):
     return run
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int, words: bool = False) -> DataFrame:
     """(row, start, end): bytes covered by strings of ``length`` bytes or more
-    that also start elsewhere. ``row`` is the xxhash64 of doc_id and text.
+    that also start elsewhere. ``row`` is the xxhash64 of doc_id and text. With
+    ``words``, all three count words instead.
 
     Spans overlap where a repeat runs through several pieces.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text")
     pieces = staged(texts.mapInArrow(
-        _pieces(length), "row long, start int, size int, key long, digest long, loops boolean"), "pieces")
+        _pieces(length, words), "row long, start int, size int, key long, digest long, loops boolean"), "pieces")
     shared = pieces.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
                                        F.max("digest").alias("high"), F.max("loops").alias("loop")).where("n > 1 or loop")
     found = staged(pieces.join(shared, "key").select("key", "digest", "row", "start", "size",
@@ -233,12 +254,12 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     wanted = kinds.join(crowded, "key").groupBy(F.col("first.row").alias("row")).agg(
         F.collect_list(F.struct("first.start", "first.size", "key", "crowded")).alias("wanted"))
     contents = staged(texts.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(
-        _cut, "key long, crowded boolean, row long, start int, content binary"), "contents")
+        _cut(words), "key long, crowded boolean, row long, start int, content binary"), "contents")
     grouped = contents.where("not crowded").select("key", "row", "start", "content").repartition(
         "key").sortWithinPartitions("key").mapInArrow(
-        _arrays(length), "bucket long, repeat int, parent int, size int, row long, start int")
+        _arrays(length, words), "bucket long, repeat int, parent int, size int, row long, start int")
     heads = contents.where("crowded").select("row", "start", "content").mapInArrow(
-        _crowded(length), "row long, start int, heads array<long>").select(
+        _crowded(length, words), "row long, start int, heads array<long>").select(
         "row", "start", F.posexplode("heads").alias("offset", "head"))
     often = heads.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     span = lambda df, start, size: df.select("row", start.alias("start"), (start + size).alias("end"))
@@ -260,14 +281,18 @@ def _covered(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def _remove(names: list[str]):
+def _remove(names: list[str], words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, spans in zip(batch["_text"], batch["_spans"]):
-                data = as_bytes(text.as_py()).tobytes()
+                data = as_bytes(text.as_py())
                 removed = _covered(spans.as_py())
-                edges = [0, *(x for run in removed for x in run), len(data)]
+                if words and removed:
+                    starts, ends = runs(~SPACE[data])
+                    removed = [(int(starts[a]), int(ends[b - 1])) for a, b in removed]
+                data = data.tobytes()
+                edges = [0, *(x for span in removed for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
                             kept.decode("utf-8", "ignore")))
@@ -280,7 +305,7 @@ def _remove(names: list[str]):
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, keep: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, keep: bool = False, words: bool = False) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers.
 
     Returns, for every row, doc_id, n_bytes, n_removed, n_spans (maximal removed
@@ -288,8 +313,11 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep: bool = False)
     in two are left out. All occurrences go, the first included. Matches stay
     inside a text. Null texts count as empty; a repeated row is a copy of the
     first. ``keep`` returns the other columns too, but for the text.
+
+    With ``words``, ``length`` counts words, whatever white space parts them, and
+    the white space around a cut stays.
     """
-    spans = repeated_spans(documents, length).groupBy("row").agg(
+    spans = repeated_spans(documents, length, words).groupBy("row").agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     names = [c for c in documents.columns if c not in ["text", *added]] if keep else ["doc_id"]
@@ -297,7 +325,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep: bool = False)
     joined = rows.join(spans, rows["_row"] == spans["row"], "left").select(*names, "_text", "_spans")
     schema = T.StructType([*(rows.schema[name] for name in names), *(T.StructField(c, T.LongType()) for c in added[:3]),
                            *(T.StructField(c, T.StringType()) for c in added[3:])])
-    return joined.mapInArrow(_remove(names), schema)
+    return joined.mapInArrow(_remove(names, words), schema)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -55,10 +55,14 @@ def as_bytes(text: str | bytes | None) -> np.ndarray:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Prefix sums from which ``span_hashes`` derives the hash of any span."""
+    """Prefix sums from which ``span_hashes`` derives the hash of any span.
+
+    ``data`` holds bytes, or 64-bit hashes of longer items such as words.
+    """
     _reserve(len(data) + 1)
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _powers[: len(data)], out=out[1:])
+    values = BYTE_VALUES[data] if data.dtype == np.uint8 else data
+    np.cumsum(values * _powers[: len(data)], out=out[1:])
     return out
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import cut_repeats
 from pricelake.llm import quality_rules as Q
 from pricelake.llm import repeats
 from pricelake.llm.toxicity import score, train
@@ -41,6 +42,34 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, most_pieces):
     assert found == _without_repeats(texts, 40)
 
 
+@pytest.mark.parametrize("most_pieces", [8192, 2])
+def test_repeated_words_equal_brute_force(spark, monkeypatch, most_pieces):
+    monkeypatch.setattr(repeats, "MOST_PIECES", most_pieces)
+    rng = random.Random(6)
+    noise = lambda n: [rng.choice(["a", "be", "sea", "über", "echo"]) for _ in range(n)]
+    shared = noise(40)
+    texts = [[], ["a"] * 300, ["x", "yz"] * 90, noise(9), shared[:11], shared[5:17]]
+    texts += [noise(rng.randrange(30)) + shared + noise(rng.randrange(30)) for _ in range(12)]
+    seen = Counter(tuple(t[i : i + 12]) for t in texts for i in range(len(t) - 11))
+    left = []
+    for t in texts:
+        cut = {i + k for i in range(len(t) - 11) if seen[tuple(t[i : i + 12])] > 1 for k in range(12)}
+        left.append([w for i, w in enumerate(t) if i not in cut])
+    rows = [(i, "".join(w + rng.choice([" ", "\n", " \t"]) for w in t)) for i, t in enumerate(texts)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 12, words=True)
+    assert [r.kept_text.split() for r in got.orderBy("doc_id").collect()] == left
+
+
+def test_passages_of_more_than_50_words_are_cut(spark):
+    # 51 words of 3 letters, far below 400 bytes; the other passage has 50.
+    long, short = [f"a{i}" for i in range(10, 61)], [f"b{i}" for i in range(10, 60)]
+    rows = [(1, "one " + " ".join(long) + " two"), (2, "\n".join(long) + "\n"), (3, "three\n" + "  ".join(long)),
+            (4, " ".join(short) + " four"), (5, "five " + " ".join(short)), (6, " ")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in cut_repeats(spark, docs, "").collect()}
+    assert got == {1: ("one  two", 8), 3: ("three\n", 6)} | {i: (t, len(t)) for i, t in rows[3:]}
+
+
 def test_maximal_repeats_hold_all_occurrences():
     groups = repeats.suffix_groups([b"1abcdefX", b"2abcdefY", b"3abcdZ"], 4)
     longest = {size: sorted(found) for _, _, size, found in groups}
