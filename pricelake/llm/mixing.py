@@ -5,6 +5,8 @@ target is a multiple of its size is taken whole so many times; the rest of its
 budget goes to the documents below a threshold. The threshold comes from
 histograms of words by source and hash bucket: only the bucket in which the
 budget runs out is refined, so no documents are sorted and none are gathered.
+The document at the threshold is too large for what is left of the budget, which
+the next threshold spends on smaller ones above it, until none fits.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from .staging import staged
 
 #: Bits resolved by each histogram, and histograms per threshold.
 BITS, LEVELS = 12, 3
-#: The first threshold leaves less than one document of the budget open; the
-#: following ones spend that on documents that still fit.
-PASSES = 4
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -58,19 +57,21 @@ def source_targets(sizes: DataFrame, most: float) -> DataFrame:
 
 def _extra(cuts: Column, size: Column, number: Column) -> Column:
     """Whether one of the thresholds so far takes a document once more."""
-    return F.exists(cuts, lambda c: (size <= c["fits"]) & (number < c["below"]))
+    return F.exists(cuts, lambda c: (size <= c["fits"]) & (number >= c["since"]) & (number < c["below"]))
 
 
-def _threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add to each source's cuts one that spends its remaining budget."""
+def _threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame | None:
+    """Add to each source's cuts one that spends its remaining budget on documents
+    from the number ``since`` on, and move that past the one that no longer fits.
+    None if no source has a document left that fits."""
     state = budgets.withColumn("path", F.lit(0).cast("long")).withColumn("fits", F.col("rest")).withColumn(
         "open", F.col("rest") >= 1)
-    names = ["rank", "cuts", "fits"]
+    names = ["rank", "cuts", "since", "fits"]
     for level in range(1, LEVELS + 1):
         shift = BITS * (LEVELS - level)
         inside = rows.join(state.where("open"), "rank").where(
             (F.col("size") > 0) & (F.col("size") <= F.col("fits"))
-            & (F.shiftright("number", shift + BITS) == F.col("path")) & ~_extra(F.col("cuts"), F.col("size"), F.col("number")))
+            & (F.shiftright("number", shift + BITS) == F.col("path")) & (F.col("number") >= F.col("since")))
         counts = inside.groupBy("rank", F.shiftright("number", shift).alias("bucket")).agg(F.sum("size").alias("words"))
         running = F.sum("words").over(W.partitionBy("rank").orderBy("bucket"))
         edge = counts.withColumn("running", running).join(state.select("rank", "rest"), "rank").groupBy("rank").agg(
@@ -82,9 +83,11 @@ def _threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
             *names, (F.col("rest") - F.coalesce("spent", F.lit(0))).alias("rest"),
             F.when(F.col("bucket").isNotNull(), F.col("bucket")).when(
                 F.col("open"), F.shiftleft(F.col("path") + 1, BITS)).otherwise(F.shiftleft("path", BITS)).alias("path"),
-            (F.col("open") & met & F.col("bucket").isNotNull()).alias("open")), "budgets")
-    cut = F.struct(F.col("fits").cast("double").alias("fits"), F.col("path").alias("below"))
-    return state.select("rank", F.concat("cuts", F.array(cut)).alias("cuts"), "rest")
+            (F.col("open") & met & F.col("bucket").isNotNull()).alias("open"), met.alias("met")), "budgets")
+        if level == 1 and state.where("met").isEmpty():
+            return None
+    cut = F.struct(F.col("fits").cast("double").alias("fits"), "since", F.col("path").alias("below"))
+    return state.select("rank", F.concat("cuts", F.array(cut)).alias("cuts"), (F.col("path") + 1).alias("since"), "rest")
 
 
 def mix_sources(documents: DataFrame, most: float = 3.0, seed: int = 17) -> DataFrame:
@@ -106,10 +109,11 @@ def mix_sources(documents: DataFrame, most: float = 3.0, seed: int = 17) -> Data
     same = lambda left, right: left["source"].eqNullSafe(right["source"])
     ranked = staged(sized.join(targets, same(sized, targets)).select("rank", "size", "number"), "ranked")
     budgets = targets.select(
-        "rank", F.array().cast("array<struct<fits:double,below:bigint>>").alias("cuts"),
+        "rank", F.array().cast("array<struct<fits:double,since:bigint,below:bigint>>").alias("cuts"),
+        F.lit(0).cast("long").alias("since"),
         F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
-    for _ in range(PASSES):
-        budgets = _threshold(ranked, budgets)
+    while (spent := _threshold(ranked, budgets)) is not None:
+        budgets = spent
     plan = staged(targets.join(budgets, "rank").select(
         F.col("source").alias("mixed_source"), "source_size", "target", "whole", "cuts"), "plan")
     rows = documents.withColumn("size", word_count()).withColumn("number", _number(seed))

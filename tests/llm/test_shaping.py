@@ -49,6 +49,20 @@ def test_mix_meets_its_targets(spark):
     assert target["d"] == 6 and target["b"] == pytest.approx(2 * target["a"]) and target[None] == pytest.approx(target["b"])
 
 
+def test_mix_leaves_out_no_document_that_fits(spark):
+    # Very uneven sizes, for which a budget takes many thresholds to spend, and a repeated id.
+    rng = random.Random(8)
+    rows = [(i, "w " * int(rng.lognormvariate(3, 1.6) + 1), f"s{i % 40:02}") for i in range(4000)]
+    rows += [(5000, "w " * 9, "s00")] * 3
+    by_source = {}
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        by_source.setdefault(r.source, []).append(r)
+    for own in by_source.values():
+        gap, least = own[0].target - sum(r["size"] * r.repeats for r in own), min(r.repeats for r in own)
+        assert gap >= 0 and not any(r["size"] <= gap and r.repeats == least and r.doc_id != 5000 for r in own)
+        assert len({r.repeats for r in own if r.doc_id == 5000}) <= 1
+
+
 def test_shards_are_even_and_numbered(spark):
     rows = _documents()
     got = shard(spark.createDataFrame(rows, SCHEMA), 5).collect()
