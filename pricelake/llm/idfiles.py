@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from . import idcoder
 from .staging import shared_folder, staged
-from .tokens import default_tokenizer, encoder
+from .tokens import default_tokenizer, encoder, slices
 
 #: A file is closed at so many ids, or after the document that exceeds them.
 IDS_PER_FILE = 4 << 20
@@ -57,10 +57,10 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 2
                  pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in texts]], pa.list_(pa.int64()))],
                 ["partition", "number", "path", "doc_ids", "lengths"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for batch in (piece for batch in batches for piece in slices(batch)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 doc_ids.append(doc_id)
-                texts.append(encode(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= IDS_PER_FILE:
                     yield close()

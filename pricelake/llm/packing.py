@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .staging import staged
-from .tokens import default_tokenizer, encoder
+from .tokens import default_tokenizer, encoder, slices
 
 #: Pieces that one task packs. Each task leaves a few sequences part empty.
 PIECES_PER_TASK = 250_000
@@ -61,10 +61,10 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in (piece for batch in batches for piece in slices(batch)):
             out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                ids += end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 out += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))

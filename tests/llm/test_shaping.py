@@ -124,7 +124,7 @@ def test_id_files_read_back_in_order(spark):
     files = write_ids(spark.createDataFrame(rows, "doc_id long, text string"), folder, default_tokenizer())
     start = 0
     for (doc_id, text), r in zip(sorted(rows, key=lambda r: r[0]), read_ids(files, folder).orderBy("doc_id").collect()):
-        ids = encoder(default_tokenizer()).encode(text) + b"\2\0\0\0"
+        ids = encoder(default_tokenizer()).encode([text])[0] + b"\2\0\0\0"
         assert (r.doc_id, r.start, r.n_tokens, bytes(r.ids)) == (doc_id, start, len(ids) // 4, ids)
         start += r.n_tokens
 
@@ -142,7 +142,7 @@ def test_sequences_are_gapless_and_nearly_full(spark):
         used[r.sequence_id] = r.offset + r.length
     assert max(used.values()) <= 64
     for i, text in rows:
-        ids, at = encoder(default_tokenizer()).encode(text) + bytes(4), 0
+        ids, at = encoder(default_tokenizer()).encode([text])[0] + bytes(4), 0
         for r in sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece):
             assert r.start == at and r.ids_crc32 == zlib.crc32(ids[4 * at : 4 * (at + r.length)])
             at += r.length
