@@ -10,7 +10,9 @@ Fingerprints are compared by the edit distance of their letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -93,18 +95,20 @@ def likeness(one: Column, other: Column) -> Column:
             .otherwise(0.0))
 
 
-def with_next(documents: DataFrame, columns: list[str], rows_per_part: int = 20_000) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], rows_per_part: int = 20_000,
+              function: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str | None = None) -> DataFrame:
     """Add ``next_`` columns with the values of the next row by descending doc_id.
 
     The first row follows the last. Rows of one doc_id are ordered by the
-    columns, and null ids come last. Returns doc_id, the columns and the new ones.
+    columns, and null ids come last. Returns doc_id, the columns and the new
+    ones, or what ``function`` makes of batches of them, described by ``schema``.
 
     Rows are dealt into ranges of doc_id that end at ids which exist. The first
     row of each range is sent along to the range before as well, so every range
     can be walked on its own, in order and in bounded memory.
     """
-    lowest = -(1 << 63)
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("key"),
+    lowest = F.lit(-(1 << 63))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("key"),
                             F.col("doc_id").cast("long").alias("doc_id"), *columns)
     count, highest = rows.agg(F.count("*"), F.max("key")).first()
     parts = min(-(-count // rows_per_part), MOST_PARTS)
@@ -130,25 +134,35 @@ def with_next(documents: DataFrame, columns: list[str], rows_per_part: int = 20_
             here, following = table.slice(0, table.num_rows - 1), table.slice(1)
             for c in columns:
                 here = here.append_column(f"next_{c}", following[c])
-            yield from here.filter(pc.invert(here["guest"])).drop_columns(["part", "guest", "key"]).to_batches()
+            here = here.filter(pc.invert(here["guest"])).drop_columns(["part", "guest", "key"])
+            yield from map(function, here.to_batches()) if function else here.to_batches()
 
     dealt = rows.mapInArrow(deal, T.StructType([T.StructField("part", T.IntegerType()), T.StructField("guest", T.BooleanType()), *rows.schema]))
     order = dealt.repartition(max(parts, 1), "part").sortWithinPartitions("part", "guest", F.desc("key"), *columns)
     own = rows.drop("key").schema
-    return order.mapInArrow(walk, T.StructType([*own, *(T.StructField(f"next_{c}", own[c].dataType) for c in columns)]))
+    return order.mapInArrow(walk, schema or T.StructType([*own, *(T.StructField(f"next_{c}", own[c].dataType) for c in columns)]))
+
+
+def _edited(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the last third of each text by the start of the next; fingerprint all three."""
+    known = lru_cache(4)(fingerprint)  # the next text is the text of the next row
+    rows = []
+    for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns)):
+        third = len(text) // 3
+        edited = text[: len(text) - third] + following[:third]
+        rows.append((doc_id, len(text), sha256(edited.encode()).hexdigest(), known(text), fingerprint(edited), known(following)))
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"]
+    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
 
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, compared with those of the next document
     and of a text whose last third was replaced by the next document's start."""
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_fingerprints(texts, {"text": "fingerprint"}), ["text", "fingerprint"])
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), n - third), F.substr("next_text", F.lit(1), third))
-    rows = with_fingerprints(rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint"),
-                             {"edited": "edited_fingerprint"})
+    rows = with_next(texts, ["text"], function=_edited, schema="doc_id long, n_chars long, edited_sha256 string, "
+                     "fingerprint string, edited_fingerprint string, next_fingerprint string")
     return rows.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
