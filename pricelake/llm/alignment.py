@@ -31,7 +31,7 @@ from .tokens import default_tokenizer, encoder, slices
 #: Documents in one block, whose bitmaps are built together.
 BLOCK_DOCUMENTS = 1 << 16
 #: A block is closed earlier once it holds so many links.
-BLOCK_LINKS = 6_000_000
+BLOCK_LINKS = 2_000_000
 
 _TEXTS = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()),
                     ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string())])
@@ -132,13 +132,17 @@ def _bitmap(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return byte[first], np.bitwise_or.reduceat(np.uint8(1) << (links & np.uint64(7)).astype(np.uint8), first)
 
 
-def postings(block: int, a: np.ndarray, b: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Bitmaps of one block from its links: two ids and the document's place each.
+def link_keys(a: np.ndarray, b: np.ndarray, place: int) -> np.ndarray:
+    """Links of the document at a place of its block, as one number each."""
+    return a.astype(np.uint64) << np.uint64(40) | b.astype(np.uint64) << np.uint64(16) | np.uint64(place)
+
+
+def postings(block: int, links: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Bitmaps of one block from the keys of its links.
 
     The first bitmap of a pair marks all its documents. The multiplicity planes
     follow: a document in one with ``times`` t links the pair t times more.
     """
-    links = a.astype(np.uint64) << np.uint64(40) | b.astype(np.uint64) << np.uint64(16) | places.astype(np.uint64)
     links, more = np.unique(links, return_counts=True)
     more -= 1
     planes = [(1 << k, links[more >> k & 1 == 1]) for k in range(int(more.max(initial=0)).bit_length())]
@@ -188,15 +192,15 @@ def align(documents: DataFrame, byte_file: str | None = None, piece_file: str |
         block, place, links, size = TaskContext.get().partitionId() << 32, 0, [], 0
 
         def close() -> Iterator[pa.RecordBatch]:
-            return map(_padded, postings(block, *map(np.concatenate, zip(*links)))) if links else iter(())
+            return map(_padded, postings(block, np.concatenate(links))) if links else iter(())
 
-        for batch in (piece for batch in batches for piece in slices(batch)):
+        for batch in (piece for batch in batches for piece in slices(batch, 2 << 20)):
             rows = []
             for doc_id, (a, b) in zip(batch["doc_id"].to_pylist(), tools.tokens(batch["text"].to_pylist())):
                 last_a, last_b = tools.align(a, b)
                 n = len(last_a)
                 rows.append((block, place, doc_id, len(a), len(b), n, n, tools.groups(a, b, last_a, last_b)))
-                links.append((a[last_a], b[last_b], np.full(n, place)))
+                links.append(link_keys(a[last_a], b[last_b], place))
                 place, size = place + 1, size + n
                 if place == BLOCK_DOCUMENTS or size >= BLOCK_LINKS:
                     yield from close()

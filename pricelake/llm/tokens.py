@@ -16,7 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Cached words; beyond, only those of the texts at hand stay.
-MOST_WORDS = 800_000
+MOST_WORDS = 500_000
 #: New words that the tokenizer gets in one text.
 _TOGETHER = 500
 
@@ -29,7 +29,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into pieces of about ``max_bytes``, of one row at least."""
     rows = max(1, batch.num_rows * max_bytes // max(1, batch.nbytes))
     for at in range(0, batch.num_rows, rows):
