@@ -115,7 +115,7 @@ def test_words_encode_like_whole_texts():
     own = encoder(default_tokenizer())
     for text in TEXTS:
         expected = own.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == expected
 
 
 def test_id_files_read_back_in_order(spark):
