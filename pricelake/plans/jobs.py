@@ -16,8 +16,10 @@ from pricelake.operators import aggregates as A
 from pricelake.operators import attributes as X
 from pricelake.operators import history as H
 from pricelake.operators import market as K
+from pricelake.operators import matching
 from pricelake.operators import merge as M
 from pricelake.operators import quality as Q
+from pricelake.operators import trends
 from pricelake.plans import sql as SQL
 from pricelake.sources import tables as TB
 from pricelake.streaming import alerts as SA
@@ -209,6 +211,23 @@ def alert_threshold_preview(spark, root):
     return K.alert_threshold_preview(_ph(spark, root), slice_rows=_slices(spark))
 
 
+def match_products(spark, root):
+    """Write which products are the same article, and return it."""
+    return _write_and_read(spark, matching.match_products(_products(spark, root)), "product_matches")
+
+
+def rival_price_gap(spark, root):
+    return matching.rival_price_gap(match_products(spark, root), _ph(spark, root))
+
+
+def category_price_index(spark, root):
+    return trends.category_price_index(_t(spark, root, "products"), _ph(spark, root))
+
+
+def price_followers(spark, root):
+    return trends.price_followers(_ph(spark, root), slice_rows=_slices(spark))
+
+
 def source_health(spark, root):
     return K.source_health(_t(spark, root, "competitors"), _t(spark, root, "scrape_runs"), _ph(spark, root))
 
