@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from . import idcoder
-from .staging import shared_folder, staged
+from pricelake.sources.staging import shared_folder, staged
 from .tokens import default_tokenizer, encoder, slices
 
 #: A file is closed at so many ids, or after the document that exceeds them.

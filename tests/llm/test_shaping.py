@@ -14,7 +14,7 @@ from pricelake.llm.idfiles import read_ids, write_ids
 from pricelake.llm.mixing import mix_sources
 from pricelake.llm.packing import pack_documents, pack_lengths
 from pricelake.llm.sharding import shard
-from pricelake.llm.staging import shared_folder
+from pricelake.sources.staging import shared_folder
 from pricelake.llm.tokens import default_tokenizer, encoder
 
 
