@@ -8,7 +8,7 @@ by another new key, are numbered in a range above all hashes instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MASK = (1 << 62) - 1
@@ -17,11 +17,16 @@ MASK = (1 << 62) - 1
 LOWEST, SPARE = 1 << 40, (1 << 62) + (1 << 41)
 
 
-def _hashed(key: str):
-    return (F.xxhash64(F.col(key), F.lit(0)).bitwiseAND(F.lit(MASK)) + F.lit(LOWEST)).cast("long")
+def hashed_id(*key: str) -> Column:
+    """An id for the row with this natural key, the same in every run.
 
+    Observations and alerts, which nothing refers to but each other, take it as
+    it is; where ids are keys of their own, ``assign_ids`` resolves clashes.
+    """
+    return (F.xxhash64(*map(F.col, key), F.lit(0)).bitwiseAND(F.lit(MASK)) + F.lit(LOWEST)).cast("long")
 
-def assign_ids(new_keys: DataFrame, key: str, existing_ids: DataFrame, hashed=_hashed) -> DataFrame:
+
+def assign_ids(new_keys: DataFrame, key: str, existing_ids: DataFrame, hashed=hashed_id) -> DataFrame:
     """Give every row of ``new_keys`` (distinct ``key`` values) a new ``id``
     distinct from ``existing_ids.id`` and from each other."""
     taken = existing_ids.select(F.col("id").alias("_taken")).distinct()

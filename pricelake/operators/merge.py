@@ -100,8 +100,7 @@ def upsert_competitors(competitors: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def stored_catalog(products: DataFrame, categories: DataFrame, competitors: DataFrame) -> DataFrame:
     """One row per sku (lowest id wins), with category and source names."""
-    first = F.min(F.struct("id", "name", "category_id", "attributes", "source_competitor_id",
-                           "first_seen_at", "updated_at")).alias("_p")
+    first = F.min_by(F.struct(*[c for c in products.columns if c != "sku"]), "id").alias("_p")
     per_sku = products.groupBy("sku").agg(first).select("sku", "_p.*")
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     comps = competitors.select(F.col("id").alias("source_competitor_id"), F.col("name").alias("source_name"))
@@ -109,10 +108,19 @@ def stored_catalog(products: DataFrame, categories: DataFrame, competitors: Data
             .join(comps.dropDuplicates(["source_competitor_id"]), "source_competitor_id", "left"))
 
 
+def _marks(products: DataFrame, field: str) -> Column:
+    """What the lake remembers of a product's values; null where it keeps no marks."""
+    return F.col(f"marks.{field}") if "marks" in products.columns else F.lit(None).cast(
+        "map<string,struct<scraped_at:timestamp_ntz,batch_id:bigint,seq:bigint>>")
+
+
 def _shallow_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per sku: the stored document's members overlaid by each record's
     members in apply order (last writer per top-level key wins).
 
+    Members that a record set keep their place in that order, as ``places``.
+    Stored ones without a place count as older than all records.
+
     An aggregate per (sku, key), combined map-side, so a sku with many
     records is never gathered whole.
     """
@@ -124,13 +132,18 @@ def _shallow_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
                            F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("seq"))
     rank_batch = F.struct(F.lit(1).alias("r"), *APPLY_ORDER)
     from_stored = (stored.join(batch.select("sku").distinct(), "sku", "left_semi")
-                   .select("sku", rank_stored.alias("_o"), members("attributes").alias("_k", "_v")))
+                   .select("sku", _marks(stored, "members").alias("_places"), members("attributes").alias("_k", "_v")))
+    place = F.try_element_at("_places", F.col("_k"))
+    from_stored = from_stored.select("sku", F.when(place.isNull(), rank_stored).otherwise(
+        F.struct(F.lit(1).alias("r"), *[place[c].alias(c) for c in APPLY_ORDER])).alias("_o"), "_k", "_v")
     from_batch = batch.select("sku", rank_batch.alias("_o"), members("attributes_json").alias("_k", "_v"))
     entries = from_stored.unionByName(from_batch).withColumn("_v", F.to_json("_v"))
-    last = entries.groupBy("sku", "_k").agg(F.max_by("_v", "_o").alias("_v"))
+    last = entries.groupBy("sku", "_k").agg(F.max_by("_v", "_o").alias("_v"), F.max("_o").alias("_o"))
+    placed = F.when(F.col("_o.r") == 1, F.struct("_k", F.struct(*[F.col(f"_o.{c}") for c in APPLY_ORDER])))
     return (last.groupBy("sku")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_k", F.parse_json("_v")))).alias("_m"))
-            .select("sku", F.to_json("_m").alias("attributes")))
+            .agg(F.map_from_entries(F.collect_list(F.struct("_k", F.parse_json("_v")))).alias("_m"),
+                 F.map_from_entries(F.collect_list(placed)).alias("places"))
+            .select("sku", F.to_json("_m").alias("attributes"), "places"))
 
 
 _FOLD_SCHEMA = "key string, slice long, composed string"
@@ -221,11 +234,17 @@ def upsert_catalog(products: DataFrame, categories: DataFrame, competitors: Data
     attributes shallowly; ``patch`` keeps stored categories and deep-merges;
     ``bulk`` also keeps stored sources. Existing skus keep id and
     first_seen_at; new skus get new ids.
+
+    ``products`` may have a column ``marks``, with the place in the apply order
+    of the records that set the stored values. A shallow merge then returns it
+    too, and a value only gives way to a later one. So batches give the same
+    catalog in whatever order they arrive.
     """
+    marked = "marks" in products.columns
     stored = stored_catalog(products, categories, competitors)
     o = _order()
     per_sku = batch.groupBy("sku").agg(
-        F.max_by(F.struct("name", "category", "source", "scraped_at"), o).alias("_last"),
+        F.max_by(F.struct("name", "category", "source", "scraped_at"), o).alias("_last"), F.max(o).alias("_place"),
         F.min_by(F.struct("category", "source", "scraped_at"), o).alias("_first"))
     if mode == "shallow":
         docs = _shallow_merge(stored, batch)
@@ -244,15 +263,26 @@ def upsert_catalog(products: DataFrame, categories: DataFrame, competitors: Data
         category = F.when(existed, F.col("_s_category_name")).otherwise(F.col("_first.category"))
     if mode == "bulk":
         source = F.when(existed, F.col("_s_source_name")).otherwise(F.col("_first.source"))
+    first_seen = F.when(existed, F.col("_s_first_seen_at")).otherwise(F.col("_first.scraped_at"))
+    new = {"name": F.col("_last.name"), "category_name": category, "source_name": source, "updated_at": F.col("_last.scraped_at")}
+    columns = CATALOG_COLUMNS
+    if marked and mode == "shallow":
+        columns = [*CATALOG_COLUMNS, "marks"]
+        older = F.coalesce(F.col("_s_marks.last") > F.col("_place"), F.lit(False))
+        new = {c: F.when(older, F.col(f"_s_{c}")).otherwise(v) for c, v in new.items()}
+        # Of products that loads added, the earliest record may still come.
+        made_at = F.when(existed, F.least("_s_marks.made_at", F.when(F.col("_s_marks.made_at").isNotNull(), F.col("_first.scraped_at")))
+                         ).otherwise(F.col("_first.scraped_at"))
+        first_seen = F.coalesce(made_at, first_seen)
+        new["marks"] = F.struct(F.greatest("_s_marks.last", "_place").alias("last"), made_at.alias("made_at"),
+                                F.col("places").alias("members"))
     merged = touched.select(
-        "sku", F.col("_s_id").alias("id"), F.col("_last.name").alias("name"), category.alias("category_name"),
-        F.coalesce("attributes", F.lit("{}")).alias("attributes"), source.alias("source_name"),
-        F.when(existed, F.col("_s_first_seen_at")).otherwise(F.col("_first.scraped_at")).alias("first_seen_at"),
-        F.col("_last.scraped_at").alias("updated_at"))
+        "sku", F.col("_s_id").alias("id"), F.coalesce("attributes", F.lit("{}")).alias("attributes"),
+        first_seen.alias("first_seen_at"), *[v.alias(c) for c, v in new.items()])
     fresh = assign_ids(merged.where(F.col("id").isNull()).drop("id"), "sku", products)
-    untouched = stored.join(per_sku.select("sku"), "sku", "left_anti").select(*CATALOG_COLUMNS)
-    return (merged.where(F.col("id").isNotNull()).select(*CATALOG_COLUMNS)
-            .unionByName(fresh.select(*CATALOG_COLUMNS)).unionByName(untouched))
+    untouched = stored.join(per_sku.select("sku"), "sku", "left_anti").select(*columns)
+    return (merged.where(F.col("id").isNotNull()).select(*columns)
+            .unionByName(fresh.select(*columns)).unionByName(untouched))
 
 
 def catalog_to_products(catalog: DataFrame, categories: DataFrame, competitors: DataFrame,
@@ -273,7 +303,8 @@ def catalog_to_products(catalog: DataFrame, categories: DataFrame, competitors:
                     F.when(F.col("category_name").isNull(), F.col("_category")).otherwise(F.col("category_id"))
                     .alias("category_id"), "attributes",
                     F.when(F.col("source_name").isNull(), F.col("_source")).otherwise(F.col("source_competitor_id"))
-                    .alias("source_competitor_id"), "first_seen_at", "updated_at"))
+                    .alias("source_competitor_id"), "first_seen_at", "updated_at",
+                    *[c for c in catalog.columns if c == "marks"]))
 
 
 # --- prices --------------------------------------------------------------------------

@@ -29,6 +29,7 @@ from pricelake.operators import reports as R
 from pricelake.plans import load as L
 from pricelake.plans.lake import Lake
 from pricelake.operators import series as S
+from pricelake.operators.identity import hashed_id
 from pricelake.sources import feeds as FD
 from pricelake.sources import records as Rec
 from pricelake.sources.tables import read_table
@@ -476,8 +477,8 @@ def append_new_prices(lake, batch, slice_rows):
     history = L.history_around(lake, batch)
     rows = lake.stage("append_prices", M.append_prices(history, lake.read("products"), lake.read("competitors"), batch))
     products, competitors = L.register_series(lake, batch, slice_rows)
-    lake.append("price_history", L.with_next_ids(
-        lake, "price_history", L.with_series_ids(rows, products, competitors), [*L.KEYS, "scraped_at"]))
+    new = L.with_series_ids(rows, products, competitors)
+    lake.append("price_history", new.withColumn("id", hashed_id(*L.PRICE_KEY)))
     return rows
 
 
@@ -486,23 +487,29 @@ def upsert_prices(spark, root):
 
 
 def upsert_batch_prices(lake, batch, slice_rows):
-    """Rewrite the stored observations that the batch repeats, append the
-    others, and return one row per batch key."""
+    """Store the batch's last price and stock state of each key, over the stored
+    observations that share it, and return one row per key.
+
+    Only the dates that the batch touches are rewritten.
+    """
     history = L.history_around(lake, batch)
     known, names = lake.read("products"), lake.read("competitors")
     rows = lake.stage("upsert_prices", M.upsert_prices(history, known, names, batch))
     key = ["sku", "competitor_name", "scraped_at"]
     touched = M.stored_keys(history, known, names, batch).select(*key, "id").join(
         rows.select(*key, "price", "in_stock"), key).select("id", "price", "in_stock").dropDuplicates(["id"])
-    changed = M.within_batch_time(history, batch).drop("price", "in_stock").join(touched, "id")
+    changed = lake.stage("changed_prices", M.within_batch_time(history, batch).drop("price", "in_stock").join(touched, "id"))
     products, competitors = L.register_series(lake, batch, slice_rows)
-    new = L.with_next_ids(lake, "price_history", L.with_series_ids(rows.where("not existed"), products, competitors),
-                          [*L.KEYS, "scraped_at"])
-    lake.correct_prices(lake.stage("changed_prices", changed))
-    lake.append("price_history", new)
+    new = L.with_series_ids(rows.where("not existed"), products, competitors).withColumn("id", hashed_id(*L.PRICE_KEY))
+    lake.change("price_history", changed, changed.unionByName(new.select(*changed.columns)))
     return rows
 
 
+def catalog_history(spark, root):
+    """Every state that the scraped records gave each SKU, from when until when."""
+    return L.record_catalog_history(new_lake(spark, root), _batch(spark, root), _slices(spark))
+
+
 def previous_observation(spark, root):
     return M.previous_observation(_ph(spark, root), _t(spark, root, "products"), _t(spark, root, "competitors"),
                                   _batch(spark, root), _slices(spark))
@@ -622,7 +629,7 @@ def stream_latest_prices(spark, root):
 def stream_alerts(spark, root):
     """Run the alert stream over the landed price history."""
     return SA.stream_alerts(spark, TB.table_path(root, "price_history"),
-                            session.new_output_dir(spark, "stream_alerts"), _slices(spark))
+                            session.new_output_dir(spark, "stream_alerts"))
 
 
 def stream_ingest(spark, root):

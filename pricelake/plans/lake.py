@@ -4,9 +4,10 @@
   on every merge. Each write goes to a new version folder; readers take the
   newest version whose write completed (it has ``_SUCCESS``), so a reader
   never sees a half-written snapshot and a failed write leaves the old one.
-* Append tables (price_history, price_alerts, run events, quarantine) only
-  grow. ``price_history`` is partitioned by scrape date so that readers and
-  merges that filter on time prune whole folders.
+* Append tables (price_history, price_alerts, run events, quarantine) grow.
+  Prices and alerts are partitioned by date, so that readers and merges that
+  filter on time prune whole folders, and changed rows are stored by
+  overwriting just the dates that hold them.
 
 A table that the lake has not written yet reads from the base folder.
 """
@@ -22,11 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake import schemas
+from pricelake.operators.identity import LOWEST
 from pricelake.sources.tables import read_table
 
-LAST_IDS = ("price_history_last_id", "price_alerts_last_id")
-SNAPSHOT_TABLES = ("competitors", "categories", "products", "series_tail", *LAST_IDS)
-PARTITION_COLUMN = "scrape_date"
+SNAPSHOT_TABLES = ("competitors", "categories", "products", "series_tail", "catalog_current")
+#: Tables partitioned by the date of one of their columns: that column, and the partition's name.
+DATED = {"price_history": ("scraped_at", "scrape_date"), "price_alerts": ("created_at", "alert_date"),
+         "catalog_closed": ("valid_to", "closed_on")}
+#: What the lake remembers of a product that loads changed: the place in the apply
+#: order of the record that set its name, category and source and of those that set
+#: each attribute, and the time of the earliest record of a product that loads added.
+_PLACE = "struct<scraped_at:timestamp_ntz,batch_id:bigint,seq:bigint>"
+MARKS = f"struct<last:{_PLACE},made_at:timestamp_ntz,members:map<string,{_PLACE}>>"
 
 RUN_EVENTS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("competitor_id", T.LongType()),
@@ -71,73 +79,65 @@ class Lake:
         self.base = base
 
     # -- reading -------------------------------------------------------------------
-    def _snapshot_dir(self, name: str) -> str | None:
-        root = os.path.join(self.path, name, "snapshots")
-        for version in reversed(_children(self.spark, root)):
-            candidate = os.path.join(root, version)
-            if _exists(self.spark, os.path.join(candidate, "_SUCCESS")):
-                return candidate
-        return None
-
     def _base(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.base is None:
+        if self.base is None or name not in schemas.ALL:
             return self.spark.createDataFrame([], schema)
         return read_table(self.spark, self.base, name, schema)
 
-    def _appended(self, name: str, schema: T.StructType, days: tuple | None = None) -> DataFrame | None:
-        root = os.path.join(self.path, name, "appends")
+    def _newest(self, root: str) -> str | None:
+        """The newest complete version folder under ``root``."""
+        for version in reversed(_children(self.spark, root)):
+            if _exists(self.spark, os.path.join(root, version, "_SUCCESS")):
+                return os.path.join(root, version)
+        return None
+
+    def _own_folder(self, name: str) -> tuple[str, bool]:
+        """Where the lake keeps rows of an append table, and whether they are all of them."""
+        whole = self._newest(os.path.join(self.path, name, "tables"))
+        return whole or os.path.join(self.path, name, "appends"), whole is not None
+
+    def _stored(self, name: str, schema: T.StructType, days: tuple | None = None) -> DataFrame | None:
+        root, _ = self._own_folder(name)
         if not _exists(self.spark, root):
             return None
-        if name == "price_history":
-            full = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
-            rows = self.spark.read.schema(full).option("basePath", root).parquet(root)
-            if days:
-                rows = rows.where(F.col(PARTITION_COLUMN).between(*map(F.lit, days)))
-            return rows.select(*schema.fieldNames())
-        return self.spark.read.schema(schema).parquet(root)
+        if name not in DATED:
+            return self.spark.read.schema(schema).parquet(root)
+        date = DATED[name][1]
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(date, T.DateType())])).option(
+            "basePath", root).parquet(root)
+        if days:
+            rows = rows.where(F.col(date).between(*map(F.lit, days)))
+        return rows.where(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
 
     def appended(self, name: str) -> DataFrame:
         """The rows that loads have appended, without those of the base folder."""
-        rows = self._appended(name, _schema(name))
-        return self.spark.createDataFrame([], _schema(name)) if rows is None else rows
-
-    def last_id(self, name: str) -> int:
-        """The highest id given out for a table. Only before the first load is
-        the table itself searched for it."""
-        mark = f"{name}_last_id"
-        return self.read(mark if self.has_snapshot(mark) else name).agg(F.max("id")).first()[0] or 0
+        rows = self._stored(name, _schema(name))
+        if rows is None:
+            return self.spark.createDataFrame([], _schema(name))
+        return rows.where(F.col("id") >= LOWEST) if self._own_folder(name)[1] else rows
 
-    def read(self, name: str, days: tuple | None = None) -> DataFrame:
+    def read(self, name: str, days: tuple | None = None, marks: bool = False) -> DataFrame:
         """A table as it stands. ``days``, a first and a last date, lets price
-        history skip the folders of other dates."""
+        history skip the folders of other dates. ``marks`` adds to products what
+        the lake remembers of them."""
         if name == "scrape_runs":
             return self._runs()
         schema = _schema(name)
         if name in SNAPSHOT_TABLES:
-            snap = self._snapshot_dir(name)
+            snap = self._newest(os.path.join(self.path, name, "snapshots"))
+            if marks and not snap:
+                return self._base(name, schema).withColumn("marks", F.lit(None).cast(MARKS))
+            schema = _marked(schema) if marks else schema
             return self.spark.read.schema(schema).parquet(snap) if snap else self._base(name, schema)
-        base = self._base(name, schema) if name in schemas.ALL else None
-        extra = self._appended(name, schema, days)
-        parts = [p for p in (base, extra) if p is not None]
+        base = self._base(name, schema) if name in schemas.ALL and not self._own_folder(name)[1] else None
+        parts = [p for p in (base, self._stored(name, schema, days)) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self._corrected(rows) if name == "price_history" else rows
-
-    def _corrected(self, history: DataFrame) -> DataFrame:
-        """The history with the latest correction in place of each corrected row."""
-        root = os.path.join(self.path, "price_history", "corrections")
-        if not _exists(self.spark, root):
-            return history
-        names = history.columns
-        made = T.StructType([*schemas.ALL["price_history"].fields, T.StructField("corrected_at", T.LongType())])
-        latest = (self.spark.read.schema(made).parquet(root).groupBy("id")
-                  .agg(F.max_by(F.struct(*names), "corrected_at").alias("_r")).select("_r.*"))
-        return history.join(latest.select("id"), "id", "left_anti").select(*names).unionByName(latest)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def _runs(self) -> DataFrame:
         base = self._base("scrape_runs", schemas.SCRAPE_RUNS)
-        events = self._appended("run_events", RUN_EVENTS)
+        events = self._stored("run_events", RUN_EVENTS)
         if events is None:
             return base
         latest = (events.groupBy("id").agg(F.max_by(F.struct(*schemas.SCRAPE_RUNS.fieldNames()), "event_order")
@@ -145,42 +145,69 @@ class Lake:
         return base.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
     def has_snapshot(self, name: str) -> bool:
-        return self._snapshot_dir(name) is not None
+        return self._newest(os.path.join(self.path, name, "snapshots")) is not None
 
     # -- writing -------------------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new snapshot version and return it, read back."""
-        schema = _schema(name)
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = os.path.join(self.path, name, "snapshots", version)
+        schema = _marked(_schema(name)) if "marks" in df.columns else _schema(name)
+        target = os.path.join(self.path, name, "snapshots", _version())
         df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(schema).parquet(target)
+        return self.spark.read.schema(_schema(name)).parquet(target)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; price history is partitioned by scrape date.
+        """Append rows; prices and alerts are partitioned by date.
 
         When the lake keeps a series tail, it is refreshed with the new rows
         *before* they are appended: a stop in between leaves the tail ahead
         of the history, which loads treat as late data and check against the
         history itself, never a tail that misses stored rows.
         """
-        schema = _schema(name)
-        root = os.path.join(self.path, name, "appends")
-        out = df.select(*schema.fieldNames())
+        out = df.select(*_schema(name).fieldNames())
         if name == "price_history" and self.has_snapshot("series_tail"):
             tail = self.read("series_tail")
             self.replace("series_tail", tail_of(tail.unionByName(out.select(*tail.columns))))
-        if name == "price_history":
-            (out.withColumn(PARTITION_COLUMN, F.to_date("scraped_at")).hint("rebalance", PARTITION_COLUMN)
-             .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(root))
+        self._write(name, out, self._own_folder(name)[0], "append")
+
+    def _write(self, name: str, df: DataFrame, root: str, mode: str) -> None:
+        if name in DATED:
+            time_column, date = DATED[name]
+            (df.withColumn(date, F.to_date(time_column)).hint("rebalance", date)
+             .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(root))
         else:
-            out.write.mode("append").parquet(root)
+            df.write.mode(mode).parquet(root)
+
+    def change(self, name: str, gone: DataFrame, rows: DataFrame) -> None:
+        """Take out the lake's rows with an id in ``gone`` and put in ``rows``.
 
-    def correct_prices(self, df: DataFrame) -> None:
-        """Rewrite stored observations by id. Only the changed rows are
-        written; readers take them in place of the old ones."""
-        (df.select(*_schema("price_history").fieldNames()).withColumn("corrected_at", F.lit(time.time_ns()))
-         .write.mode("append").parquet(os.path.join(self.path, "price_history", "corrections")))
+        Only the dates that either of them touches are written anew, each as a
+        whole, so all readers see the rows as they now are. Price history that
+        still lies in the base folder is copied into the lake the first time.
+        """
+        time_column, _ = DATED[name]
+        if name == "price_history" and not self._own_folder(name)[1]:
+            self._write(name, self.read(name), os.path.join(self.path, name, "tables", _version()), "errorifexists")
+        gone, rows = self.stage("gone", gone.select("id", time_column)), self.stage("rows", rows)
+        day = F.to_date(time_column).alias("day")
+        days = [r.day for r in gone.select(day).union(rows.select(day)).distinct().collect()]
+        if not days:
+            return
+        stored = self._stored(name, _schema(name), (min(days), max(days)))
+        if stored is not None:
+            kept = stored.where(F.to_date(time_column).isin(days)).join(gone.select("id"), "id", "left_anti")
+            rows = rows.select(*kept.columns).unionByName(kept)
+        # Spark can't overwrite what it still reads, so the dates are staged first.
+        rows = self.stage("changed_days", rows.select(*_schema(name).fieldNames()))
+        # Only dates with rows are overwritten, so one left without any gets a row of nulls, which readers skip.
+        emptied = set(days) - {r.day for r in rows.select(day).distinct().collect()}
+        nothing = self.spark.createDataFrame([(d,) for d in emptied], "day date").select(
+            *[(F.col("day") if f.name == time_column else F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema])
+        rows = rows.unionByName(nothing)
+        self._write(name, rows, self._own_folder(name)[0], "overwrite")
+        if name == "price_history" and self.has_snapshot("series_tail"):
+            tail = self.read("series_tail")
+            untouched = tail.join(gone.select("id"), "id", "left_anti").select(*tail.columns)
+            self.replace("series_tail", tail_of(untouched.unionByName(rows.where("id is not null").select(*tail.columns))))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result once (cutting its lineage) and
@@ -196,11 +223,25 @@ SERIES_TAIL = T.StructType([
     T.StructField("in_stock", T.BooleanType()), T.StructField("scraped_at", schemas.TS)])
 
 
+VERSIONS = T.StructType([
+    T.StructField("sku", T.StringType()), T.StructField("valid_from", schemas.TS), T.StructField("valid_to", schemas.TS),
+    T.StructField("name", T.StringType()), T.StructField("category", T.StringType()), T.StructField("source", T.StringType()),
+    T.StructField("is_current", T.BooleanType())])
+
+
+def _version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _marked(schema: T.StructType) -> T.StructType:
+    return schemas.with_column(schema, "marks", T.DataType.fromDDL(MARKS))
+
+
 def _schema(name: str) -> T.StructType:
     if name == "series_tail":
         return SERIES_TAIL
-    if name in LAST_IDS:
-        return T.StructType([T.StructField("id", T.LongType())])
+    if name in ("catalog_current", "catalog_closed"):
+        return VERSIONS
     return schemas.ALL.get(name) or QUARANTINE.get(name) or RUN_EVENTS
 
 

@@ -13,20 +13,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import history as H
 from pricelake.operators import merge as M
 from pricelake.operators import series as S
+from pricelake.operators import versions as V
+from pricelake.operators.identity import LOWEST, hashed_id
 from pricelake.plans.lake import Lake, tail_of
 from pricelake.sources import feeds as FD
 from pricelake.sources import records as Rec
 
 KEYS = list(S.SERIES_KEYS)
+PRICE_KEY = [*KEYS, "scraped_at"]
 ALERT_KEY = ["product_id", "competitor_id", "created_at", "alert_type"]
-#: Rows that one task numbers.
-ROWS_PER_BLOCK = 1_000_000
 
 
 @dataclass
@@ -39,33 +40,19 @@ class LoadResult:
     alerts: DataFrame     # alerts appended: observation_id, alert_type, ...
 
 
-def with_next_ids(lake: Lake, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``id`` to new rows of a table: numbers without gaps above its last one.
-
-    ``key`` tells the rows apart. The numbers are set aside before they are
-    used, so a load that stops wastes some but never repeats one.
-    """
-    rows = lake.stage("unnumbered", rows)
-    last, total = lake.last_id(name), rows.count()
-    lake.replace(f"{name}_last_id", lake.spark.range(1).select(F.lit(last + total).alias("id")))
-    blocks = rows.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(total // ROWS_PER_BLOCK + 1)))
-    counts = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.select("_block", (F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(*key))
-    return (blocks.withColumn("_place", place).join(before, "_block")
-            .withColumn("id", F.lit(last) + F.col("_before") + F.col("_place")).drop("_block", "_before", "_place"))
-
-
 def history_around(lake: Lake, batch: DataFrame) -> DataFrame:
     """The stored history without folders of dates that the batch doesn't touch."""
     first, last = batch.agg(F.min("scraped_at"), F.max("scraped_at")).first()
     return lake.read("price_history", None if first is None else (first.date(), last.date()))
 
 
-def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int,
-                        tail: DataFrame | None = None, limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
-    """Alerts raised by newly stored rows, each compared with the row before
-    it among all stored rows of its series.
+def judge_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int,
+               tail: DataFrame | None = None) -> DataFrame:
+    """Newly stored rows, and loaded rows that now follow one of them, each with
+    the row before it among all stored rows of its series.
+
+    Returns the columns that ``alerts_from_steps`` needs, with ``_new`` for new
+    rows and ``_prev_id`` null for the first row of a series.
 
     ``tail`` holds the newest stored row of every series. A touched series
     whose tail is older than its earliest new row takes the tail as that
@@ -99,8 +86,29 @@ def alerts_for_new_rows(history: DataFrame, new_rows: DataFrame, slice_rows: int
     rows = new
     for p in parts:
         rows = rows.unionByName(p.withColumn("_new", F.lit(False)))
-    steps = H._steps(rows, slice_rows)
-    return H.alerts_from_steps(steps.where(F.col("_new")), *limits)
+    w = S.series_window(KEYS, H.ORDER)
+    flagged = rows.withColumn("_stock", H.C.stock_flag("in_stock"))
+    stepped = S.with_context(flagged, KEYS, H.ORDER, 1, 0, slice_rows).select(
+        "*", F.lag("price").over(w).alias("previous_price"), F.lag("_stock").over(w).alias("_prev_stock"),
+        F.lag("_new").over(w).alias("_prev_new"), F.lag("id").over(w).alias("_prev_id"))
+    follows = (F.col("id") >= LOWEST) & F.coalesce("_prev_new", F.lit(False))
+    return S.own_rows(stepped).where(F.col("_new") | follows)
+
+
+def store_alerts(lake: Lake, judged: DataFrame, limits: tuple[float, float]) -> DataFrame:
+    """Store the alerts that judged rows raise, in place of those that an earlier
+    load raised for them; return the alerts of the new rows."""
+    judged = lake.stage("judged", judged)
+    alerts = lake.stage("new_alerts", H.alerts_from_steps(judged.where("_prev_id is not null"), *limits)
+                        .withColumn("id", hashed_id(*ALERT_KEY)))
+    own = M.within_batch_time(lake.appended("price_alerts"), judged, "created_at")
+    stale = lake.stage("stale_alerts", own.join(judged.select(*KEYS, F.col("scraped_at").alias("created_at")),
+                                                [*KEYS, "created_at"], "left_semi"))
+    if stale.isEmpty():
+        lake.append("price_alerts", alerts)
+    else:
+        lake.change("price_alerts", stale, alerts)
+    return alerts.join(judged.where("_new").select(F.col("id").alias("observation_id")), "observation_id", "left_semi")
 
 
 def register_names(lake: Lake, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +124,7 @@ def register_series(lake: Lake, batch: DataFrame, slice_rows: int) -> tuple[Data
     """Store the products and competitors that a price batch names and the lake
     lacks, leaving known products alone; return both tables."""
     categories, competitors = register_names(lake, batch)
-    known = lake.read("products")
+    known = lake.read("products", marks=True)
     new = batch.join(known.select("sku"), "sku", "left_anti")
     catalog = M.upsert_catalog(known, categories, competitors, new, "shallow", slice_rows)
     return lake.replace("products", M.catalog_to_products(catalog, categories, competitors, known)), competitors
@@ -148,28 +156,40 @@ def load_records(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLI
     lake.append("quarantine_records", invalid.join(seen, [*Rec.RECORD_KEY, "source"], "left_anti"))
 
     categories, competitors = register_names(lake, valid)
-    known = lake.read("products")
+    known = lake.read("products", marks=True)
     catalog = M.upsert_catalog(known, categories, competitors, valid, "shallow", slice_rows)
     products = lake.replace("products", M.catalog_to_products(catalog, categories, competitors, known))
 
     history = lake.read("price_history")
     fresh = M.append_prices(history_around(lake, valid), products, competitors, valid)
     ids = with_series_ids(fresh, products, competitors)
-    stored = lake.stage("new_prices", with_next_ids(lake, "price_history", ids, [*KEYS, "scraped_at"])
-                        .withColumnRenamed("competitor_name", "source"))
+    stored = lake.stage("new_prices", ids.withColumn("id", hashed_id(*PRICE_KEY)).withColumnRenamed("competitor_name", "source"))
 
     if not lake.has_snapshot("series_tail"):
         lake.replace("series_tail", tail_of(history))
-    alerts = alerts_for_new_rows(history, stored, slice_rows, lake.read("series_tail"), limits)
-    # Only a load that stopped halfway can have raised the same alerts, at the times of these rows.
-    raised = M.within_batch_time(lake.appended("price_alerts"), stored, "created_at").select(*ALERT_KEY)
-    alerts = lake.stage("new_alerts", with_next_ids(lake, "price_alerts", alerts.join(raised, ALERT_KEY, "left_anti"),
-                                                    ALERT_KEY))
-    lake.append("price_alerts", alerts)
+    alerts = store_alerts(lake, judge_rows(history, stored, slice_rows, lake.read("series_tail")), limits)
     lake.append("price_history", stored)
     return LoadResult(valid=valid, invalid=invalid, stored=stored, alerts=alerts)
 
 
+def record_catalog_history(lake: Lake, records: DataFrame, slice_rows: int = S.DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Apply transformed records to the lake's catalog history; return all versions.
+
+    Closed versions are appended, by the date that closed them, and only the
+    current ones are written anew. Later runs bring later records. A run that
+    stopped halfway can be repeated.
+    """
+    current = lake.read("catalog_current")
+    versions = lake.stage("versions", V.next_versions(current, records, slice_rows))
+    closed = versions.where("not is_current")
+    first, last = closed.agg(F.min("valid_to"), F.max("valid_to")).first()
+    if first is not None:
+        known = lake.read("catalog_closed", (first.date(), last.date()))
+        lake.append("catalog_closed", closed.join(known, ["sku", "valid_from"], "left_anti"))
+    current = lake.replace("catalog_current", versions.where("is_current"))
+    return lake.read("catalog_closed").unionByName(current)
+
+
 def _counts(result: LoadResult, by: list[str]) -> DataFrame:
     """Per-group counts of a load: loaded, stored, alerts, errors, skipped."""
     alerts = result.alerts.join(result.stored.select(F.col("id").alias("observation_id"), *by), "observation_id")
@@ -267,7 +287,7 @@ def ingest_feeds(lake: Lake, payloads: DataFrame, slice_rows: int = S.DEFAULT_SL
     ledger = lake.stage("ledger", run_ledger(payloads, lake.read("competitors"), specs))
     lake.append("run_events", _ledger_events(ledger, lake.read("competitors"), final=False))
     lake.replace("competitors", M.ensure_competitors(lake.read("competitors"), M.feed_source_names(payloads)))
-    rejects = lake.stage("rejects", FD.parse_rejects(payloads, specs))
+    rejects = lake.stage("rejects", FD.load_rejects(payloads, specs))
     seen = lake.read("quarantine_items").select("payload_id", "position")
     lake.append("quarantine_items", rejects.join(seen, ["payload_id", "position"], "left_anti"))
     result = load_records(lake, feed_records(payloads, specs), slice_rows, limits)

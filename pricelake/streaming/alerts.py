@@ -1,21 +1,25 @@
 """Price and stock alerts raised continuously from a stream of observations.
 
-Each micro-batch appends its rows to the stream's own history (one folder
-per batch id) and assesses every row whose predecessor may have changed: the
-new rows, and the stored rows that directly follow a new row (a late row
-slips in before them). Assessments are written per batch, and the current
-alert set keeps, for every observation, the alerts of its latest
-assessment. So the result equals the backfill over everything received, in
-any split into micro-batches and across restarts.
+Spark keeps the observations of every series as checkpointed state, in buckets
+of one day. A micro-batch only touches the buckets that its rows fall into and
+the neighbours that those rows meet, so its cost doesn't grow with the history.
+
+Each new row is judged against the row before it. A late row slips in before a
+row that was judged already, which is then judged again. The current alerts are
+those of each observation's last judgement. So the result equals the backfill
+over everything received, in any split into micro-batches and across restarts.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import insort
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pricelake import schemas
 from pricelake.operators import history as H
@@ -24,80 +28,98 @@ from pricelake.plans.lake import _exists
 from pricelake.streaming.common import epoch_dir, read_stream, run_available
 
 KEYS = list(S.SERIES_KEYS)
-COLUMNS = ["id", "product_id", "competitor_id", "price", "in_stock", "scraped_at"]
-
-
-def _stored(spark: SparkSession, base: str, before: int) -> DataFrame | None:
-    if not _exists(spark, base):
-        return None
-    full = schemas.with_column(schemas.PRICE_HISTORY, "epoch", T.LongType())
-    stored = spark.read.schema(full).option("basePath", base).parquet(base)
-    # Batches at or after this one are excluded, so a replayed batch never sees itself.
-    return stored.where(F.col("epoch") < before).select(*COLUMNS)
-
-
-def reassess(stored: DataFrame | None, new: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Alerts of every row whose predecessor may change, and those rows' ids."""
-    new = new.select(*COLUMNS).withColumn("_new", F.lit(True))
-    if stored is None:
-        rows = new
+DAY = 86_400_000_000  # microseconds
+NO_PRICE = -(1 << 62)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: A judgement; ``previous`` columns are null for the first row of a series.
+_JUDGED = ("id long, product_id long, competitor_id long, at long, cents long, stock boolean, "
+           "previous_cents long, previous_stock boolean, turn long")
+
+
+class _Judge(StatefulProcessor):
+    """Judges the rows of one series at a time. Points are (at, id, cents, stock)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getValueState("days", "days array<long>")
+        self.points = handle.getMapState(
+            "points", "day long", "at array<long>, id array<long>, cents array<long>, stock array<boolean>")
+
+    def _load(self, day: int) -> list[tuple]:
+        found = self.points.getValue((day,)) if self.points.containsKey((day,)) else None
+        return list(zip(*found)) if found else []
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        days = list(self.days.get()[0]) if self.days.exists() else []
+        for turn, frame in enumerate(rows):
+            new = {}
+            for point in zip(*(frame[c].tolist() for c in ("at", "id", "cents", "stock"))):
+                new.setdefault(point[0] // DAY, set()).add(point)
+            held = {day: self._load(day) for day in new}
+            for day, points in new.items():
+                if not held[day]:
+                    insort(days, day)
+                held[day] = sorted([*held[day], *points])
+                self.points.updateValue((day,), tuple(map(list, zip(*held[day]))))
+            self.days.update((days,))
+            judged = []
+            place = {day: i for i, day in enumerate(days)}
+            # The day after a touched one may start with a row whose predecessor changed.
+            following = {days[place[day] + 1] for day in new if place[day] + 1 < len(days)}
+            for day in sorted(new.keys() | following):
+                points = held[day] if day in held else self._load(day)[:1]
+                earlier = days[place[day] - 1] if place[day] else None
+                before = None if earlier is None else (held[earlier] if earlier in held else self._load(earlier))[-1]
+                fresh_before = before is not None and before in new.get(earlier, ())
+                for point in points:
+                    fresh = point in new.get(day, ())
+                    if fresh or fresh_before:
+                        judged.append((point[1], *key, point[0], *point[2:], *(before[2:] if before else (None, None)), turn))
+                    before, fresh_before = point, fresh
+            out = pd.DataFrame(judged, columns=[c.split()[0] for c in _JUDGED.split(", ")])
+            yield out.astype({"previous_cents": "Int64", "previous_stock": "boolean"})
+
+    def close(self) -> None:
+        pass
+
+
+def judged_rows(prices: DataFrame) -> DataFrame:
+    """A stream of judgements from a stream of observations."""
+    cents = F.coalesce((F.col("price") * 100).cast("long"), F.lit(NO_PRICE))
+    points = prices.select(*KEYS, "id", F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("at"), cents.alias("cents"),
+                           H.C.stock_flag("in_stock").alias("stock"))
+    return points.groupBy(*KEYS).transformWithStateInPandas(_Judge(), _JUDGED, "Update", "None")
+
+
+def current_alerts(spark: SparkSession, out: str, limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
+    """The alerts of every observation's last judgement. ``limits`` are the
+    percentages from which a drop and a rise in price raise an alert."""
+    folder = os.path.join(out, "judged")
+    if not _exists(spark, folder):
+        rows = spark.createDataFrame([], f"{_JUDGED}, epoch long")
     else:
-        start = new.groupBy(*KEYS).agg(F.min(F.struct("scraped_at", "id")).alias("_t0"))
-        touched = stored.join(start, KEYS)
-        position = F.struct("scraped_at", "id")
-        before = (touched.where(position < F.col("_t0"))
-                  .groupBy(*KEYS).agg(F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_b"))
-                  .select("_b.id", *KEYS, "_b.price", "_b.in_stock", "_b.scraped_at"))
-        earliest = new.agg(F.min("scraped_at")).collect()[0][0]
-        # Stored rows from the earliest new row on: a range pushed down to the scan.
-        after = (stored.where(F.col("scraped_at") >= H.C.wall_clock(earliest)).join(start, KEYS)
-                 .where(position >= F.col("_t0")).select(*COLUMNS))
-        rows = new.unionByName(before.unionByName(after).withColumn("_new", F.lit(False)))
-    w = S.series_window(KEYS, S.SERIES_ORDER)
-    flagged = rows.withColumn("_stock", H.C.stock_flag("in_stock"))
-    stepped = S.with_context(flagged, KEYS, S.SERIES_ORDER, 1, 0, slice_rows).select(
-        "*", F.lag("price").over(w).alias("previous_price"), F.lag("_stock").over(w).alias("_prev_stock"),
-        F.lag("_new").over(w).alias("_prev_new"), F.lag("id").over(w).alias("_prev_id"))
-    assessed = S.own_rows(stepped).where(F.col("_new") | F.coalesce(F.col("_prev_new"), F.lit(False)))
-    alerts = H.alerts_from_steps(assessed.where(F.col("_prev_id").isNotNull()))
-    return alerts, assessed.select(F.col("id").alias("observation_id"))
-
-
-def current_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """For every assessed observation, the alerts of its latest assessment."""
-    assessed_dir, alerts_dir = os.path.join(out, "assessed"), os.path.join(out, "alerts")
-    if not _exists(spark, assessed_dir):
-        return spark.createDataFrame([], _ALERT_SCHEMA).drop("epoch")
-    assessed = spark.read.schema("observation_id long, epoch long").option("basePath", assessed_dir).parquet(assessed_dir)
-    last = assessed.groupBy("observation_id").agg(F.max("epoch").alias("epoch"))
-    if not _exists(spark, alerts_dir):
-        return spark.createDataFrame([], _ALERT_SCHEMA).drop("epoch")
-    alerts = spark.read.schema(_ALERT_SCHEMA).option("basePath", alerts_dir).parquet(alerts_dir)
-    return alerts.join(last, ["observation_id", "epoch"]).select(*H.ALERT_COLUMNS)
-
-
-_ALERT_SCHEMA = ("observation_id long, alert_type string, product_id long, competitor_id long, "
-                 "old_price decimal(10,2), new_price decimal(10,2), pct_change decimal(14,2), "
-                 "created_at timestamp_ntz, epoch long")
-
-
-def _process(spark: SparkSession, out: str, slice_rows: int):
-    history = os.path.join(out, "history")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        new = batch.select(*schemas.PRICE_HISTORY.fieldNames())
-        new.write.mode("overwrite").parquet(epoch_dir(history, epoch))
-        mine = spark.read.parquet(epoch_dir(history, epoch))
-        alerts, assessed = reassess(_stored(spark, history, epoch), mine, slice_rows)
-        alerts.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "alerts"), epoch))
-        assessed.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "assessed"), epoch))
-    return handle
-
-
-def stream_alerts(spark: SparkSession, source: str, out: str, slice_rows: int = S.DEFAULT_SLICE_ROWS,
-                  files_per_batch: int | None = None) -> DataFrame:
+        rows = spark.read.schema(f"{_JUDGED}, epoch long").option("basePath", folder).parquet(folder)
+    last = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "id"]), F.struct("epoch", "turn")).alias("_r"))
+    price = lambda c: F.when(F.col(c) != NO_PRICE, F.col(c) / F.lit(100).cast("decimal(3,0)")).cast(schemas.MONEY)
+    steps = last.select("id", "_r.*").where("previous_stock is not null").select(
+        "id", *KEYS, price("cents").alias("price"), price("previous_cents").alias("previous_price"),
+        F.timestamp_micros("at").cast("timestamp_ntz").alias("scraped_at"), F.col("stock").alias("_stock"),
+        F.col("previous_stock").alias("_prev_stock"))
+    return H.alerts_from_steps(steps, *limits)
+
+
+def stream_alerts(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
+                  limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
     """Run the alert stream over everything available in ``source``."""
-    prices = read_stream(spark, source, schemas.PRICE_HISTORY, files_per_batch)
-    run_available(prices.writeStream.foreachBatch(_process(spark, out, slice_rows)),
-                  os.path.join(out, "checkpoint"))
-    return current_alerts(spark, out)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(epoch_dir(os.path.join(out, "judged"), epoch))
+
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        judged = judged_rows(read_stream(spark, source, schemas.PRICE_HISTORY, files_per_batch))
+        run_available(judged.writeStream.outputMode("update").foreachBatch(write), os.path.join(out, "checkpoint"))
+    finally:
+        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
+    return current_alerts(spark, out, limits)

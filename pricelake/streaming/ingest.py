@@ -4,7 +4,8 @@ Each micro-batch keeps the payloads whose id no earlier batch landed,
 records them in the stream's own landed-payload table (one folder per
 batch id) and loads them with the ordinary feed ingest into the lake.
 Loads are safe to repeat, so a batch replayed after a stop stores nothing
-twice. The per-source report is computed from what the lake holds, not
+twice. Late payloads leave newer catalog values alone, and rows that follow
+their prices are judged again, so the order of landing makes no difference. The per-source report is computed from what the lake holds, not
 summed from per-batch results, so replays cannot double-count either.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake import schemas
+from pricelake.operators import history as H
 from pricelake.operators import series as S
 from pricelake.plans import load as L
 from pricelake.plans.lake import Lake, _exists
@@ -33,7 +35,7 @@ def _landed(spark: SparkSession, base: str, before: int | None = None) -> DataFr
     return landed if before is None else landed.where(F.col("epoch") < before)
 
 
-def _process(spark: SparkSession, lake: Lake, landed_dir: str, slice_rows: int):
+def _process(spark: SparkSession, lake: Lake, landed_dir: str, slice_rows: int, limits: tuple[float, float]):
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = FD.distinct_payloads(batch.select(*schemas.FEED_PAYLOADS.fieldNames())) \
             .where(~F.col("feed").eqNullSafe("seed"))
@@ -42,14 +44,13 @@ def _process(spark: SparkSession, lake: Lake, landed_dir: str, slice_rows: int):
             fresh = fresh.join(earlier.select("payload_id"), "payload_id", "left_anti")
         fresh.write.mode("overwrite").parquet(epoch_dir(landed_dir, epoch))
         mine = spark.read.schema(schemas.FEED_PAYLOADS).parquet(epoch_dir(landed_dir, epoch))
-        L.ingest_feeds(lake, mine, slice_rows)
+        L.ingest_feeds(lake, mine, slice_rows, limits=limits)
     return handle
 
 
 def ingest_report(lake: Lake, landed: DataFrame) -> DataFrame:
     """Per source: payloads, failed runs, loaded records, stored prices and
     alerts, errors and skipped records, all read from the lake's state."""
-    spark = lake.spark
     payloads = FD.distinct_payloads(landed.select(*schemas.FEED_PAYLOADS.fieldNames()))
     ledger = L.run_ledger(payloads, lake.read("competitors"))
     runs = (ledger.groupBy(F.col("competitor_name").alias("source"))
@@ -57,13 +58,9 @@ def ingest_report(lake: Lake, landed: DataFrame) -> DataFrame:
     loaded = Rec.transform(Rec.conform(L.feed_records(payloads).distinct())) \
         .groupBy("source").agg(F.count(F.lit(1)).alias("products_loaded"))
     names = lake.read("competitors").select(F.col("id").alias("competitor_id"), F.col("name").alias("source"))
-    prices = lake._appended("price_history", schemas.PRICE_HISTORY)
-    alerts = lake._appended("price_alerts", schemas.PRICE_ALERTS)
-    empty_h = spark.createDataFrame([], schemas.PRICE_HISTORY)
-    empty_a = spark.createDataFrame([], schemas.PRICE_ALERTS)
-    stored = (prices if prices is not None else empty_h).join(names, "competitor_id") \
+    stored = lake.appended("price_history").join(names, "competitor_id") \
         .groupBy("source").agg(F.count(F.lit(1)).alias("prices_recorded"))
-    raised = (alerts if alerts is not None else empty_a).join(names, "competitor_id") \
+    raised = lake.appended("price_alerts").join(names, "competitor_id") \
         .groupBy("source").agg(F.count(F.lit(1)).alias("alerts_generated"))
     errors = lake.read("quarantine_items").groupBy("source").agg(F.count(F.lit(1)).alias("errors"))
     skipped = lake.read("quarantine_records").groupBy("source").agg(F.count(F.lit(1)).alias("skipped"))
@@ -76,11 +73,15 @@ def ingest_report(lake: Lake, landed: DataFrame) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, source: str, lake: Lake, slice_rows: int = S.DEFAULT_SLICE_ROWS,
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Run the ingest stream over everything landed in ``source``."""
+                  files_per_batch: int | None = None, limits: tuple[float, float] = H.ALERT_LIMITS) -> DataFrame:
+    """Run the ingest stream over everything landed in ``source``.
+
+    Payloads may land in any order. ``limits`` are the percentages from which a
+    drop and a rise in price raise an alert.
+    """
     landed_dir = os.path.join(lake.path, "landed_payloads")
     payloads = read_stream(spark, source, schemas.FEED_PAYLOADS, files_per_batch)
-    run_available(payloads.writeStream.foreachBatch(_process(spark, lake, landed_dir, slice_rows)),
+    run_available(payloads.writeStream.foreachBatch(_process(spark, lake, landed_dir, slice_rows, limits)),
                   os.path.join(lake.path, "ingest_checkpoint"))
     landed = _landed(spark, landed_dir)
     if landed is None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pricelake.operators.identity import assign_ids
+from pricelake.operators.identity import LOWEST, assign_ids, hashed_id
 from pricelake.plans import load
 from pricelake.plans.lake import Lake
 from pricelake.sources.tables import read_table
@@ -18,13 +18,11 @@ def test_clashing_hashes_get_ids_of_their_own(spark):
     assert len({r.id for r in more.collect()} | set(found)) == 8
 
 
-def test_numbers_go_on_without_gaps(spark, sf001, tmp_path, monkeypatch):
-    monkeypatch.setattr(load, "ROWS_PER_BLOCK", 7)
-    lake = Lake(spark, str(tmp_path), base=sf001)
-    last = lake.last_id("price_history")
-    for n, first in ((40, last), (5, last + 40)):
-        rows = load.with_next_ids(lake, "price_history", spark.range(n).withColumnRenamed("id", "k"), ["k"])
-        assert sorted(r.id for r in rows.collect()) == list(range(first + 1, first + n + 1))
+def test_ids_of_observations_depend_on_their_key_only(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 7).alias("other")).withColumn("made", hashed_id("id", "other"))
+    once = {(r.id, r.made) for r in rows.collect()}
+    assert once == {(r.id, r.made) for r in rows.repartition(5).collect()} and len({made for _, made in once}) == 1000
+    assert min(made for _, made in once) >= LOWEST
 
 
 def test_load_of_one_source_with_strict_limits(spark, sf001, tmp_path):

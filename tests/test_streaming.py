@@ -58,24 +58,46 @@ def test_latest_and_alerts_with_restart(spark, history):
     out_alerts = tempfile.mkdtemp(prefix="pricelake-alerts-")
     _publish(paths, inbox, 2)
     SL.stream_latest_prices(spark, inbox, out_latest, files_per_batch=1).count()
-    SA.stream_alerts(spark, inbox, out_alerts, slice_rows=40, files_per_batch=1).count()
+    SA.stream_alerts(spark, inbox, out_alerts, files_per_batch=1).count()
     _publish(paths, inbox, len(paths))
     latest = SL.stream_latest_prices(spark, inbox, out_latest, files_per_batch=1)
-    alerts = SA.stream_alerts(spark, inbox, out_alerts, slice_rows=40, files_per_batch=1)
+    alerts = SA.stream_alerts(spark, inbox, out_alerts, files_per_batch=1)
     want_latest = {tuple(r) for r in H.latest_prices(history).collect()}
     assert {tuple(r) for r in latest.collect()} == want_latest
     want = {tuple(r) for r in H.generate_alerts(history).collect()}
     got = [tuple(r) for r in alerts.collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+    strict = {tuple(r) for r in H.generate_alerts(history, limits=(-20, 30)).collect()}
+    assert {tuple(r) for r in SA.current_alerts(spark, out_alerts, (-20, 30)).collect()} == strict != want
 
 
-def test_stream_ingest_equals_batch(spark, sf001):
+def test_late_rows_change_the_judgement_of_their_successors(spark):
+    inbox, out = tempfile.mkdtemp(prefix="pricelake-inbox-"), tempfile.mkdtemp(prefix="pricelake-alerts-")
+    rows = [(1, 100, "2024-01-01 10:00"), (2, 50, "2024-01-09 10:00"), (3, 51, "2024-01-05 10:00"), (4, 100, "2024-01-09 09:59"),
+            (5, 100, "2023-12-31 10:00"), (6, 100, "2024-01-09 10:00"), (7, None, "2024-01-10 10:00")]
+
+    def alerts():
+        return {(r.observation_id, float(r.old_price), str(r.pct_change)) for r in SA.stream_alerts(spark, inbox, out).collect()}
+
+    seen = []
+    for n, price, at in rows:
+        row = spark.sql(f"SELECT {n}L id, 1L product_id, 2L competitor_id, CAST({'null' if price is None else price} AS DECIMAL(10,2)) price, "
+                        f"'USD' currency, CAST(null AS BOOLEAN) in_stock, TIMESTAMP_NTZ'{at}' scraped_at")
+        row.coalesce(1).write.mode("append").parquet(inbox)
+        seen.append(alerts())
+    assert seen == [set(), {(2, 100.0, "-50.00")}, {(3, 100.0, "-49.00")}, {(3, 100.0, "-49.00"), (4, 51.0, "96.08"), (2, 100.0, "-50.00")},
+                    *[{(3, 100.0, "-49.00"), (4, 51.0, "96.08"), (2, 100.0, "-50.00")} | more for more in
+                      (set(), {(6, 50.0, "100.00")}, {(6, 50.0, "100.00")})]]
+
+
+@pytest.mark.parametrize("order", ["fetched_at", "payload_id * 7919 % 101"])
+def test_stream_ingest_equals_batch(spark, sf001, order):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payloads = read_table(spark, sf001, "feed_payloads")
     staging = tempfile.mkdtemp(prefix="pricelake-stage-")
     inbox = tempfile.mkdtemp(prefix="pricelake-inbox-")
-    paths = _land(payloads, staging, "fetched_at", 3)
+    paths = _land(payloads.withColumn("_order", F.expr(order)), staging, "_order", 3)
     lake = Lake(spark, tempfile.mkdtemp(prefix="pricelake-stream-lake-"), base=sf001)
     _publish(paths, inbox, 2)
     SI.stream_ingest(spark, inbox, lake, 50, files_per_batch=1).count()
@@ -84,3 +106,6 @@ def test_stream_ingest_equals_batch(spark, sf001):
     batch_lake = Lake(spark, tempfile.mkdtemp(prefix="pricelake-batch-lake-"), base=sf001)
     batch = {r.source: r.asDict() for r in L.ingest_feeds(batch_lake, payloads, 50).collect()}
     assert streamed == batch
+    for table in ("products", "price_history", "price_alerts", "categories"):
+        one, other = ({tuple(r) for r in x.read(table).collect()} for x in (lake, batch_lake))
+        assert one == other, table

@@ -1,5 +1,7 @@
 """What price and catalog loads leave in the written tables."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def test_upsert_rewrites_stored_rows_and_keeps_the_others(spark, sf001, lake):
     assert all(after[i].currency == before[i].currency for i in changed)
 
 
+def test_upsert_rewrites_only_the_touched_dates(spark, sf001, lake):
+    batch = jobs._batch(spark, sf001)
+    dates = {str(r[0]) for r in batch.select(F.to_date("scraped_at").alias("d")).distinct().orderBy("d").limit(2).collect()}
+    batch = batch.where(F.to_date("scraped_at").cast("string").isin(*dates)).cache()
+    jobs.upsert_batch_prices(lake, batch, 4_000_000)
+    folder = lake._own_folder("price_history")[0]
+
+    def files():
+        return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+    before, total = files(), lake.read("price_history").count()
+    rows = jobs.upsert_batch_prices(lake, batch.withColumn("price", F.lit("123456.78").cast("decimal(10,2)")), 4_000_000)
+    assert dates and {f.split("scrape_date=")[1][:10] for f in before ^ files()} == dates
+    # Any reader sees the new prices, not just the lake.
+    assert spark.read.parquet(folder).where("price = 123456.78").count() == rows.count() > 0
+    assert lake.read("price_history").count() == total
+    tail = lake.read("series_tail") if lake.has_snapshot("series_tail") else None
+    assert tail is None or tail.count()
+
+
 def test_untouched_products_keep_their_ids(spark, sf001, lake):
     batch = jobs._batch(spark, sf001)
     before = lake.read("products").join(batch.select("sku"), "sku", "left_anti")
