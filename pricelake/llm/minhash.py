@@ -7,8 +7,10 @@ of a bin found by their own random probe order (optimal densification).
 Equal shingle sets are merged first and enter as one document. Documents that
 agree in a band of the signature share a bucket. A bucket yields a star, its
 hub against the other members, not all pairs; every candidate is confirmed on
-the full shingle sets. Members that the star leaves apart get further hubs,
-until any two members are linked through others or were compared.
+the full shingle sets. Members of large buckets that the star leaves apart are
+dealt again by longer keys, of two, three and four bands, into many smaller
+buckets with other hubs. So candidates grow with the documents, whatever the
+size of a bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import components
@@ -27,6 +29,11 @@ from .textbytes import as_bytes, mix, window_hashes, word_hashes
 #: A pair at similarity 0.8 misses all 25 bands of 4 once in 500,000 times.
 BANDS, ROWS = 25, 4
 BINS = BANDS * ROWS
+#: Longer keys join bands that are so many steps apart, 75 keys a level. Two documents at similarity 0.8 agree in
+#: ten of 25 bands on average, and then in 11, 4 and 2 keys of the levels.
+TOGETHER = [[(0, 1), (0, 3), (0, 7)], [(0, 1, 4), (0, 2, 9), (0, 5, 11)], [(0, 1, 3, 9), (0, 2, 7, 12), (0, 4, 10, 15)]]
+#: Buckets of at most so many documents give all their pairs.
+SMALL = 4
 
 _PROBES = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -91,26 +98,48 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def _stars(members: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
-    """Hubs of the buckets whose members are still apart, and their candidates.
+def _keys(bands: Column, level: int) -> Column:
+    """Bucket keys of a level: the bands alone, then pairs, triples and fours of bands."""
+    if level == 0:
+        return bands
+    return F.array(*[F.xxhash64(F.lit(BANDS * n + i), *[bands[(i + step) % BANDS] for step in steps])
+                     for n, steps in enumerate(TOGETHER[level - 1]) for i in range(BANDS)])
 
-    Groups are named by their smallest id, so the largest group of a bucket
-    tends to hold the smallest name; hubs come from the others. Each attempt
-    takes eight times the hubs of the last, which bounds the number of attempts.
+
+def _candidates(documents: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and the documents that need longer keys.
+
+    ``documents`` has id, n, bands and part, the group found so far. Buckets of
+    one group need nothing more. Small buckets give all pairs. Others give a
+    star: the hub against all that aren't in its group. So there are at most
+    two pairs for each document and key, however large a bucket is.
     """
-    apart = members.groupBy("bucket").agg(
-        F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size")).where("least <> most")
-    open_members = members.join(apart, "bucket")
-    others = open_members.where("part <> least")
-    first = others.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(attempt))).alias("id"))
-    more = others.where(F.pmod(F.xxhash64("id", F.lit(attempt)), F.col("size")) < (1 << min(3 * attempt, 60)) - 1)
-    hubs = staged(first.select("id").union(more.select("id")).distinct(), "hubs")
-    centres = open_members.join(hubs, "id").select(
-        "bucket", F.col("id").alias("hub"), F.col("part").alias("hub_part"), F.col("n").alias("hub_n"))
-    pairs = open_members.join(centres, "bucket").where("part <> hub_part").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
-        F.least("n", "hub_n").alias("fewer"), F.greatest("n", "hub_n").alias("more"))
-    return hubs, pairs
+    members = documents.select("id", "n", "part", F.explode(_keys(F.col("bands"), level)).alias("bucket"))
+    # Groups are named by their smallest id, so the largest tends to hold the smallest name; hubs come from the others.
+    member = F.struct("id", "n", "part")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("part").alias("least"), F.max("part").alias("most"),
+        F.min_by(member, F.struct(F.xxhash64("id", F.lit(level)), "id")).alias("one"),
+        F.max_by(member, F.struct("part", F.xxhash64("id", F.lit(level)))).alias("other")).where("least <> most")
+    hub = F.when(F.col("one.part") != F.col("least"), F.col("one")).otherwise(F.col("other"))
+    met = staged(members.join(buckets.select("bucket", "size", hub.alias("hub")), "bucket"), "buckets")
+    small = met.where(F.col("size") <= SMALL).groupBy("bucket").agg(F.collect_list(member).alias("all"))
+    every = small.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a.id < b.id")
+    pairs = every.union(met.where(F.col("size") > SMALL).select(member, "hub")).toDF("a", "b").where("a.part <> b.part").select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
+        F.least("a.n", "b.n").alias("fewer"), F.greatest("a.n", "b.n").alias("more")).distinct()
+    return pairs, met.where(F.col("size") > SMALL).select("id").distinct()
+
+
+def _confirmed(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough, as links (a, b)."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = staged(shingle_sets(texts, words), "shingles")
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        100 * common >= percent * (F.col("fewer") + F.col("more") - common)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -125,31 +154,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     signed = staged(signatures(documents, words), "signatures")
     merged = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = merged.select("id", "n", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = staged(members.join(shared, "bucket"), "buckets")
-    texts = documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = staged(shingle_sets(texts.dropDuplicates(["doc_id"]), words), "shingles")
-    parts, attempt = None, 0
-    while True:
-        named = members.withColumn("part", F.col("id")) if parts is None else members.join(
-            parts, "id", "left").select("id", "n", "bucket", F.coalesce("component_id", "id").alias("part"))
-        hubs, pairs = _stars(staged(named, "members"), attempt)
-        pairs = staged(pairs.where(100 * F.col("fewer") >= percent * F.col("more")).distinct(), "candidates")
-        side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        confirmed = pairs.join(side("a"), "a").join(side("b"), "b").where(
-            100 * common >= percent * (F.col("fewer") + F.col("more") - common)).select("a", "b")
-        confirmed = staged(confirmed, "links")
-        if parts is None:
-            parts = components(confirmed)
-        elif not confirmed.isEmpty():
-            # The groups so far stand for all earlier links.
-            parts = components(parts.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(confirmed))
-        if hubs.isEmpty():
+    merged = staged(merged, "sets")
+    links = parts = None
+    waiting = merged
+    for level in range(len(TOGETHER) + 1):
+        named = waiting.withColumn("part", F.col("id")) if parts is None else waiting.join(parts, "id", "left").withColumn(
+            "part", F.coalesce("component_id", "id")).drop("component_id")
+        pairs, crowded = _candidates(named, level)
+        pairs = staged(pairs.where(100 * F.col("fewer") >= percent * F.col("more")), "candidates")
+        if not pairs.isEmpty():
+            found = staged(_confirmed(documents, pairs, words, percent), "links")
+            links = found if links is None else links.union(found)
+            parts = components(links)
+        crowded = staged(crowded, "crowded")
+        if crowded.isEmpty():
             break
-        members = members.join(hubs, "id", "left_anti")
-        attempt += 1
+        waiting = merged.join(crowded, "id", "left_semi")
+    if parts is None:
+        parts = merged.select("id", F.col("id").alias("component_id"))
     classes = merged.select("set_a", "set_b", "id").join(parts, "id", "left").select(
         "set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(classes, ["set_a", "set_b"], "left").select(

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from pricelake.llm import projections
+from pricelake.llm import minhash, projections
 from pricelake.operators.components import components
 from pricelake.llm.minhash import near_duplicates
 
@@ -77,3 +77,28 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     count = [sum(i in pair for pair in linked) for i, _ in rows]
     got = projections.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert sorted(got.collect()) == [(i, count[i], part[i], part[i] == i) for i, _ in rows]
+
+
+@pytest.mark.parametrize("edits", [3, 8])
+def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch, edits):
+    """Copies of one text that are about as alike as the limit: few are lost, and pairs don't grow with the square."""
+    rng = random.Random(edits)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base = [rng.choice(vocabulary) for _ in range(200)]
+    texts = []
+    for _ in range(700):
+        copy = list(base)
+        for _ in range(edits if rng.random() < 0.5 else 4):
+            copy[rng.randrange(200)] = rng.choice(vocabulary)
+        texts.append(copy)
+    sets = [{tuple(t[i : i + 5]) for i in range(196)} for t in texts]
+    linked = [(a, b) for a in range(700) for b in range(a) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    part = _smallest_reachable(range(700), linked)
+    compared = []
+    confirm = minhash._confirmed
+    monkeypatch.setattr(minhash, "_confirmed", lambda docs, pairs, *rest: compared.append(pairs.count()) or confirm(docs, pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicates(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()}
+    assert all(got[i] == i or got[i] >= part[i] for i in got)
+    assert sum(got[i] == part[i] for i in got) >= 0.98 * 700
+    assert sum(compared) < 60 * 700 < len(linked) + 700 * 700 / 4
