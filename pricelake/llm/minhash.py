@@ -29,9 +29,9 @@ from .textbytes import as_bytes, mix, window_hashes, word_hashes
 #: A pair at similarity 0.8 misses all 25 bands of 4 once in 500,000 times.
 BANDS, ROWS = 25, 4
 BINS = BANDS * ROWS
-#: Longer keys join bands that are so many steps apart, 75 keys a level. Two documents at similarity 0.8 agree in
-#: ten of 25 bands on average, and then in 11, 4 and 2 keys of the levels.
-TOGETHER = [[(0, 1), (0, 3), (0, 7)], [(0, 1, 4), (0, 2, 9), (0, 5, 11)], [(0, 1, 3, 9), (0, 2, 7, 12), (0, 4, 10, 15)]]
+#: Longer keys join bands that are so many steps apart: 25 keys of two bands, 75 of three and 75 of four. Two documents
+#: at similarity 0.8 agree in ten of 25 bands on average, and then in about four, five and two of these keys.
+TOGETHER = [[(0, 1)], [(0, 1, 4), (0, 2, 9), (0, 5, 11)], [(0, 1, 3, 9), (0, 2, 7, 12), (0, 4, 10, 15)]]
 #: Buckets of at most so many documents give all their pairs.
 SMALL = 4
 

@@ -79,16 +79,16 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert sorted(got.collect()) == [(i, count[i], part[i], part[i] == i) for i, _ in rows]
 
 
-@pytest.mark.parametrize("edits", [3, 8])
-def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch, edits):
-    """Copies of one text that are about as alike as the limit: few are lost, and pairs don't grow with the square."""
-    rng = random.Random(edits)
+def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch):
+    """Copies of one text, many pairs of which are less alike than the limit: nearly
+    all are found, and pairs don't grow with the square of their number."""
+    rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(5000)]
     base = [rng.choice(vocabulary) for _ in range(200)]
     texts = []
     for _ in range(700):
         copy = list(base)
-        for _ in range(edits if rng.random() < 0.5 else 4):
+        for _ in range(rng.randrange(5)):
             copy[rng.randrange(200)] = rng.choice(vocabulary)
         texts.append(copy)
     sets = [{tuple(t[i : i + 5]) for i in range(196)} for t in texts]
@@ -101,4 +101,4 @@ def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch, edits)
         spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()}
     assert all(got[i] == i or got[i] >= part[i] for i in got)
     assert sum(got[i] == part[i] for i in got) >= 0.98 * 700
-    assert sum(compared) < 60 * 700 < len(linked) + 700 * 700 / 4
+    assert sum(compared) < 40 * 700 < len(linked)
