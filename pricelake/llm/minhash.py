@@ -107,7 +107,7 @@ def _keys(bands: Column, level: int) -> Column:
 
 
 def _candidates(documents: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the documents that need longer keys.
+    """Pairs to compare, and the members (id, bucket) of large buckets.
 
     ``documents`` has id, n, bands and part, the group found so far. Buckets of
     one group need nothing more. Small buckets give all pairs. Others give a
@@ -115,20 +115,38 @@ def _candidates(documents: DataFrame, level: int) -> tuple[DataFrame, DataFrame]
     two pairs for each document and key, however large a bucket is.
     """
     members = documents.select("id", "n", "part", F.explode(_keys(F.col("bands"), level)).alias("bucket"))
-    # Groups are named by their smallest id, so the largest tends to hold the smallest name; hubs come from the others.
+    # Most buckets hold one document, so they are found by narrow rows, before anything else is gathered.
+    shared = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").drop("most")
+    met = staged(members.join(shared, "bucket"), "buckets")
     member = F.struct("id", "n", "part")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("part").alias("least"), F.max("part").alias("most"),
-        F.min_by(member, F.struct(F.xxhash64("id", F.lit(level)), "id")).alias("one"),
-        F.max_by(member, F.struct("part", F.xxhash64("id", F.lit(level)))).alias("other")).where("least <> most")
+    small, large = met.where(F.col("size") <= SMALL), met.where(F.col("size") > SMALL)
+    together = small.groupBy("bucket").agg(F.collect_list(member).alias("all"))
+    every = together.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a.id < b.id")
+    # Groups are named by their smallest id, so the largest tends to hold the smallest name; hubs come from the others.
+    hubs = large.groupBy("bucket").agg(
+        F.first("least").alias("least"), F.min_by(member, F.struct(F.xxhash64("id", F.lit(level)), "id")).alias("one"),
+        F.max_by(member, F.struct("part", F.xxhash64("id", F.lit(level)))).alias("other"))
     hub = F.when(F.col("one.part") != F.col("least"), F.col("one")).otherwise(F.col("other"))
-    met = staged(members.join(buckets.select("bucket", "size", hub.alias("hub")), "bucket"), "buckets")
-    small = met.where(F.col("size") <= SMALL).groupBy("bucket").agg(F.collect_list(member).alias("all"))
-    every = small.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a.id < b.id")
-    pairs = every.union(met.where(F.col("size") > SMALL).select(member, "hub")).toDF("a", "b").where("a.part <> b.part").select(
+    stars = large.select("bucket", member.alias("a")).join(hubs.select("bucket", hub.alias("b")), "bucket").select("a", "b")
+    pairs = every.union(stars).where("a.part <> b.part").select(
         F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
         F.least("a.n", "b.n").alias("fewer"), F.greatest("a.n", "b.n").alias("more")).distinct()
-    return pairs, met.where(F.col("size") > SMALL).select("id").distinct()
+    return pairs, large.select("id", "bucket")
+
+
+def _named(rows: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Rows with ``part``, the group of their id, which is the id itself where it has no links."""
+    if parts is None:
+        return rows.withColumn("part", F.col("id"))
+    return rows.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
+
+
+def _apart(crowded: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Ids in buckets whose members are still in several groups. Others can have no links to find."""
+    named = _named(crowded, parts)
+    mixed = named.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
+    return named.join(mixed, "bucket", "left_semi").select("id").distinct()
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -155,21 +173,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     merged = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     merged = staged(merged, "sets")
-    links = parts = None
+    links = parts = first = None
     waiting = merged
     for level in range(len(TOGETHER) + 1):
-        named = waiting.withColumn("part", F.col("id")) if parts is None else waiting.join(parts, "id", "left").withColumn(
-            "part", F.coalesce("component_id", "id")).drop("component_id")
-        pairs, crowded = _candidates(named, level)
+        pairs, crowded = _candidates(_named(waiting, parts), level)
         pairs = staged(pairs.where(100 * F.col("fewer") >= percent * F.col("more")), "candidates")
         if not pairs.isEmpty():
             found = staged(_confirmed(documents, pairs, words, percent), "links")
             links = found if links is None else links.union(found)
             parts = components(links)
-        crowded = staged(crowded, "crowded")
-        if crowded.isEmpty():
+        if level == len(TOGETHER):
+            break
+        # Longer keys only meet where a single band does, so the first buckets tell who has links left to find.
+        first = first or crowded
+        again = staged(_apart(first, parts).join(crowded, "id", "left_semi"), "crowded")
+        if again.isEmpty():
             break
-        waiting = merged.join(crowded, "id", "left_semi")
+        waiting = merged.join(again, "id", "left_semi")
     if parts is None:
         parts = merged.select("id", F.col("id").alias("component_id"))
     classes = merged.select("set_a", "set_b", "id").join(parts, "id", "left").select(
