@@ -18,6 +18,7 @@ from pricelake.operators import history as H
 from pricelake.operators import market as K
 from pricelake.operators import matching
 from pricelake.operators import merge as M
+from pricelake.operators import monitoring
 from pricelake.operators import quality as Q
 from pricelake.operators import trends
 from pricelake.plans import sql as SQL
@@ -229,6 +230,22 @@ def price_followers(spark, root):
     return trends.price_followers(_ph(spark, root), slice_rows=_slices(spark))
 
 
+def assortment_changes(spark, root):
+    return monitoring.assortment_changes(_ph(spark, root))
+
+
+def feed_structure_drift(spark, root):
+    return monitoring.feed_structure(_payloads(spark, root))
+
+
+def quarantine_price_errors(spark, root):
+    """Write implausible prices to a quarantine table and the history without them; return the former."""
+    lake, history = new_lake(spark, root), _ph(spark, root)
+    suspects = lake.stage("price_history_quarantine", monitoring.suspect_prices(history, slice_rows=_slices(spark)))
+    lake.stage("price_history_plausible", history.join(suspects.select("id"), "id", "left_anti"))
+    return suspects
+
+
 def source_health(spark, root):
     return K.source_health(_t(spark, root, "competitors"), _t(spark, root, "scrape_runs"), _ph(spark, root))
 
