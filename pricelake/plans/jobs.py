@@ -18,7 +18,7 @@ from pricelake.operators import history as H
 from pricelake.operators import market as K
 from pricelake.operators import matching
 from pricelake.operators import merge as M
-from pricelake.operators import monitoring
+from pricelake.operators import monitoring, promotions
 from pricelake.operators import quality as Q
 from pricelake.operators import trends
 from pricelake.plans import sql as SQL
@@ -230,6 +230,10 @@ def price_followers(spark, root):
     return trends.price_followers(_ph(spark, root), slice_rows=_slices(spark))
 
 
+def price_cut_recovery(spark, root):
+    return promotions.price_cut_recovery(_ph(spark, root), _slices(spark))
+
+
 def assortment_changes(spark, root):
     return monitoring.assortment_changes(_ph(spark, root))
 
