@@ -1,6 +1,7 @@
 """Implausible prices, assortments by month and the structure of feeds."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -59,3 +60,13 @@ def test_fields_of_every_source(spark):
     a = {("id", "number"): (2, 1, 2), ("id", "string"): (1, 2, 2), ("price", "number"): (2, 2, 2), ("a b", "object"): (1, 2, 2),
          ("a b.c", "null"): (1, 2, 2), ("a b.d", "object"): (1, 2, 2), ("tags", "array"): (1, 2, 2)}
     assert got == {("A", "flat", *k): v for k, v in a.items()} | {(None, "rich", "ok", "boolean"): (1, 3, 3)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_structure_equals_that_of_every_single_item(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    items = [(r.source, r.feed, json.loads(r.item)) for r in jobs.scan_feed_payloads(spark, root).collect()]
+    expected = Counter((source, feed, *field) for source, feed, item in items if isinstance(item, dict)
+                       for field in monitoring.fields_of(item))
+    got = {(r.source, r.feed, r.field, r.json_type): r["items"] for r in jobs.feed_structure_drift(spark, root).collect()}
+    assert got == expected and got
