@@ -54,14 +54,16 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("_n") > 1)
         offenders = df.join(keep, cols).where(~F.col("id").eqNullSafe(F.col("_keep")))
         parts.append(_report(offenders, name, "unique:" + ",".join(cols)))
-    for name, col in NOT_NULL:
-        parts.append(_report(tables[name].where(F.col(col).isNull()), name, "not_null:" + col))
-    alerts = tables["price_alerts"]
-    parts.append(_report(alerts.where(~F.col("alert_type").isin(*ALERT_TYPES)), "price_alerts", "enum:alert_type"))
-    runs = tables["scrape_runs"]
-    parts.append(_report(runs.where(~F.col("status").isin(*RUN_STATES)), "scrape_runs", "enum:status"))
-    for name, col, limit in LENGTH_LIMITS:
-        parts.append(_report(tables[name].where(F.length(col) > limit), name, "length:" + col))
+    # Rules that a row breaks by itself are all judged in one scan of its table.
+    rules = [(name, "not_null:" + col, F.col(col).isNull()) for name, col in NOT_NULL]
+    rules += [(name, "length:" + col, F.length(col) > limit) for name, col, limit in LENGTH_LIMITS]
+    rules += [("price_alerts", "enum:alert_type", ~F.col("alert_type").isin(*ALERT_TYPES)),
+              ("scrape_runs", "enum:status", ~F.col("status").isin(*RUN_STATES))]
+    for name in tables:
+        broken = [F.when(condition, F.lit(rule)) for table, rule, condition in rules if table == name]
+        if broken:
+            parts.append(tables[name].select(F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*broken))).alias("rule"),
+                                             F.col("id").cast("string").alias("row_key")))
     for name, col, target in FOREIGN_KEYS:
         known = tables[target].select(F.col("id").alias(col)).distinct()
         missing = tables[name].where(F.col(col).isNotNull()).join(known, col, "left_anti")
