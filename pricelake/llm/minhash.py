@@ -5,12 +5,12 @@ signature costs one pass over the distinct shingles. Empty bins take the value
 of a bin found by their own random probe order (optimal densification).
 
 Equal shingle sets are merged first and enter as one document. Documents that
-agree in a band of the signature share a bucket. A bucket yields a star, its
-hub against the other members, not all pairs; every candidate is confirmed on
-the full shingle sets. Members of large buckets that the star leaves apart are
-dealt again by longer keys, of two, three and four bands, into many smaller
-buckets with other hubs. So candidates grow with the documents, whatever the
-size of a bucket.
+agree in a band of the signature share a bucket. A small bucket yields all its
+pairs, a large one first a star, its hub against the other members. Each of
+these candidates is confirmed on the full shingle sets. Where a large bucket
+still holds several groups after that, all its members of different groups are
+compared with each other, block by block. So no pair that shares a bucket is
+left out, and groups that the stars have joined cost nothing more.
 """
 
 from __future__ import annotations
@@ -19,21 +19,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import components
 from pricelake.sources.staging import staged
+from .grouping import boundaries, whole_groups
 from .textbytes import as_bytes, mix, window_hashes, word_hashes
 
 #: A pair at similarity 0.8 misses all 25 bands of 4 once in 500,000 times.
 BANDS, ROWS = 25, 4
 BINS = BANDS * ROWS
-#: Longer keys join bands that are so many steps apart: 25 keys of two bands, 75 of three and 75 of four. Two documents
-#: at similarity 0.8 agree in ten of 25 bands on average, and then in about four, five and two of these keys.
-TOGETHER = [[(0, 1)], [(0, 1, 4), (0, 2, 9), (0, 5, 11)], [(0, 1, 3, 9), (0, 2, 7, 12), (0, 4, 10, 15)]]
 #: Buckets of at most so many documents give all their pairs.
 SMALL = 4
+#: Shingles in a block of documents, and how many a short document counts as. So a block holds some 2,000 documents at most.
+BLOCK, SHORT = 1 << 19, 256
+#: Up to so many ids are sent to all tasks, so that only the texts they need are shuffled.
+FEW_IDS = 3_000_000
 
 _PROBES = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -98,68 +100,158 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def _keys(bands: Column, level: int) -> Column:
-    """Bucket keys of a level: the bands alone, then pairs, triples and fours of bands."""
-    if level == 0:
-        return bands
-    return F.array(*[F.xxhash64(F.lit(BANDS * n + i), *[bands[(i + step) % BANDS] for step in steps])
-                     for n, steps in enumerate(TOGETHER[level - 1]) for i in range(BANDS)])
-
-
-def _candidates(documents: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the members (id, bucket) of large buckets.
-
-    ``documents`` has id, n, bands and part, the group found so far. Buckets of
-    one group need nothing more. Small buckets give all pairs. Others give a
-    star: the hub against all that aren't in its group. So there are at most
-    two pairs for each document and key, however large a bucket is.
-    """
-    members = documents.select("id", "n", "part", F.explode(_keys(F.col("bands"), level)).alias("bucket"))
+def _buckets(documents: DataFrame) -> DataFrame:
+    """(id, n, bucket, size, weight) of all documents in buckets that several share."""
+    members = documents.select("id", "n", F.explode("bands").alias("bucket"))
     # Most buckets hold one document, so they are found by narrow rows, before anything else is gathered.
     shared = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").drop("most")
-    met = staged(members.join(shared, "bucket"), "buckets")
-    member = F.struct("id", "n", "part")
+        F.count("*").alias("size"), F.sum(F.greatest("n", F.lit(SHORT))).alias("weight")).where("size > 1")
+    return staged(members.join(shared, "bucket"), "buckets")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs to compare first: all of small buckets, and a star for each large one."""
+    member = F.struct("id", "n")
     small, large = met.where(F.col("size") <= SMALL), met.where(F.col("size") > SMALL)
     together = small.groupBy("bucket").agg(F.collect_list(member).alias("all"))
     every = together.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a.id < b.id")
-    # Groups are named by their smallest id, so the largest tends to hold the smallest name; hubs come from the others.
-    hubs = large.groupBy("bucket").agg(
-        F.first("least").alias("least"), F.min_by(member, F.struct(F.xxhash64("id", F.lit(level)), "id")).alias("one"),
-        F.max_by(member, F.struct("part", F.xxhash64("id", F.lit(level)))).alias("other"))
-    hub = F.when(F.col("one.part") != F.col("least"), F.col("one")).otherwise(F.col("other"))
-    stars = large.select("bucket", member.alias("a")).join(hubs.select("bucket", hub.alias("b")), "bucket").select("a", "b")
-    pairs = every.union(stars).where("a.part <> b.part").select(
+    hubs = large.groupBy("bucket").agg(F.min_by(member, F.struct(F.xxhash64("id"), "id")).alias("b"))
+    stars = large.select("bucket", member.alias("a")).join(hubs, "bucket").select("a", "b").where("a.id <> b.id")
+    return every.union(stars).select(
         F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
         F.least("a.n", "b.n").alias("fewer"), F.greatest("a.n", "b.n").alias("more")).distinct()
-    return pairs, large.select("id", "bucket")
-
 
-def _named(rows: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """Rows with ``part``, the group of their id, which is the id itself where it has no links."""
-    if parts is None:
-        return rows.withColumn("part", F.col("id"))
-    return rows.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
 
-
-def _apart(crowded: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """Ids in buckets whose members are still in several groups. Others can have no links to find."""
-    named = _named(crowded, parts)
-    mixed = named.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
-    return named.join(mixed, "bucket", "left_semi").select("id").distinct()
+def _needed_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the documents with these ids."""
+    ids = staged(ids.distinct(), "compared")
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)
+    texts = documents.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return staged(shingle_sets(texts, words), "shingles")
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as links (a, b)."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = staged(shingle_sets(texts, words), "shingles")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
         100 * common >= percent * (F.col("fewer") + F.col("more") - common)).select("a", "b")
 
 
+def _divided(large: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of large buckets that still hold several groups, with ``part``, their group."""
+    named = large.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
+    mixed = named.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
+    return staged(named.join(mixed, "bucket", "left_semi"), "divided")
+
+
+def _blocks(divided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks (id, block) of documents, and the pairs (a, b) of blocks to compare.
+
+    A block is a piece of the documents around a large bucket, so that most
+    documents that meet are near. Large groups have blocks of their own, which need no
+    comparison with each other.
+    """
+    weight = F.greatest("n", F.lit(SHORT))
+    near = divided.groupBy("id").agg(F.max(F.struct("weight", "bucket")).alias("home"))
+    # Near documents may lack each other's largest bucket, so the largest that members of their buckets have brings them together.
+    main = divided.select("id", "bucket").join(near, "id").groupBy("bucket").agg(F.max("home").alias("home"))
+    homes = divided.join(main, "bucket").groupBy("id").agg(F.max("home").alias("home"), F.first("part").alias("part"),
+                                                           F.first(weight).alias("own"))
+    large = homes.groupBy("part").agg(F.sum("own").alias("held")).where(F.col("held") > BLOCK // 8)
+    heaps = homes.join(large, "part", "left").select(
+        "id", "own", F.xxhash64("home.bucket", F.when(F.col("held").isNotNull(), F.col("part"))).alias("heap"))
+    pieces = heaps.groupBy("heap").agg(F.ceil(F.sum("own") / BLOCK).alias("pieces"))
+    blocks = staged(heaps.join(pieces, "heap").select(
+        "id", F.xxhash64("heap", F.pmod(F.xxhash64("id"), "pieces")).alias("block")), "blocks")
+    held = divided.join(blocks, "id").groupBy("bucket", "block").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+    side = lambda name: held.select("bucket", *[F.col(c).alias(f"{name}_{c}") for c in ("block", "least", "most")])
+    pairs = side("a").join(side("b"), "bucket").where(
+        (F.col("a_block") <= F.col("b_block")) & (F.least("a_least", "b_least") < F.greatest("a_most", "b_most")))
+    return blocks, pairs.select(F.col("a_block").alias("a"), F.col("b_block").alias("b")).distinct()
+
+
+def common_shingles(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``."""
+    entries = [(np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), x.flatten().to_numpy()) for x in (a, b)]
+    both = np.intersect1d(entries[0][1], entries[1][1])
+    found = np.zeros((len(a), len(b)), np.float32)
+    if not len(both):
+        return found
+    rows, columns = [], []
+    for row, value in entries:
+        column = np.minimum(np.searchsorted(both, value), len(both) - 1)
+        known = both[column] == value
+        order = np.argsort(column[known], kind="stable")
+        rows.append(row[known][order])
+        columns.append(column[known][order])
+    counts = [np.bincount(c, minlength=len(both)) for c in columns]
+    # Shingles in many sets are counted by matrix products, the others one by one.
+    often = counts[0] * counts[1] * 64 > found.size
+    place = np.cumsum(often) - 1
+    for at in range(0, int(often.sum()), 1024):
+        sides = []
+        for row, column in zip(rows, columns):
+            here = often[column] & (place[column] >= at) & (place[column] < at + 1024)
+            side = np.zeros((found.shape[len(sides)], 1024), np.float32)
+            side[row[here], place[column[here]] - at] = 1
+            sides.append(side)
+        found += sides[0] @ sides[1].T
+    seldom = ~often[columns[0]]
+    row, column = rows[0][seldom], columns[0][seldom]
+    starts, times = (np.cumsum(counts[1]) - counts[1])[column], counts[1][column]
+    cuts = np.searchsorted(np.cumsum(times), np.arange(0, times.sum(), 1 << 22), side="right")
+    for first, last in zip(cuts, [*cuts[1:], len(times)]):
+        n = times[first:last]
+        other = np.arange(n.sum()) + np.repeat(starts[first:last] - (np.cumsum(n) - n), n)
+        np.add.at(found.reshape(-1), np.repeat(row[first:last], n) * len(b) + rows[1][other], 1)
+    return found
+
+
+def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links (row, column) that join all that the given ones join, without spare ones."""
+    rows, columns = linked.any(axis=1), np.ones(linked.shape[1], bool)
+    for start in np.flatnonzero(rows):
+        waiting = [start] if rows[start] else []
+        rows[start] = False
+        while waiting:
+            row = waiting.pop()
+            for column in np.flatnonzero(linked[row] & columns):
+                columns[column] = False
+                yield row, column
+                for other in np.flatnonzero(linked[:, column] & rows):
+                    rows[other] = False
+                    waiting.append(other)
+                    yield other, column
+
+
+def _block_links(sets: DataFrame, blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of paired blocks, as many as it takes to join them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["pair"], 1 << 24):
+            starts = boundaries(table, ["pair"])
+            for start, end in zip(starts, [*starts[1:], table.num_rows]):
+                group = table.slice(start, end - start).combine_chunks()
+                second = group["second"].to_numpy()
+                sides = [group.filter(pa.array(second == x)) for x in (False, True)] if second.any() else [group, group]
+                ids = [x["id"].to_numpy() for x in sides]
+                found = [x["shingles"].combine_chunks() for x in sides]
+                common = common_shingles(*found).astype(np.float64)
+                sizes = [x.value_lengths().to_numpy().astype(np.int64) for x in found]
+                linked = (100.0 + percent) * common >= percent * (sizes[0][:, None] + sizes[1])
+                links = np.array([(ids[0][i], ids[1][j]) for i, j in _spanning(linked)], np.int64).reshape(-1, 2)
+                links = links[links[:, 0] != links[:, 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    pair = F.xxhash64("a", "b").alias("pair")
+    sides = pairs.select(pair, F.lit(False).alias("second"), F.col("a").alias("block")).union(
+        pairs.where("a <> b").select(pair, F.lit(True), "b"))
+    rows = sides.join(blocks, "block").join(sets, "id").select("pair", "second", "id", "shingles")
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInArrow(run, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Return (doc_id, n_shingles, component_id, kept) for every row.
 
@@ -173,25 +265,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     merged = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     merged = staged(merged, "sets")
-    links = parts = first = None
-    waiting = merged
-    for level in range(len(TOGETHER) + 1):
-        pairs, crowded = _candidates(_named(waiting, parts), level)
-        pairs = staged(pairs.where(100 * F.col("fewer") >= percent * F.col("more")), "candidates")
-        if not pairs.isEmpty():
-            found = staged(_confirmed(documents, pairs, words, percent), "links")
-            links = found if links is None else links.union(found)
-            parts = components(links)
-        if level == len(TOGETHER):
-            break
-        # Longer keys only meet where a single band does, so the first buckets tell who has links left to find.
-        first = first or crowded
-        again = staged(_apart(first, parts).join(crowded, "id", "left_semi"), "crowded")
-        if again.isEmpty():
-            break
-        waiting = merged.join(again, "id", "left_semi")
-    if parts is None:
-        parts = merged.select("id", F.col("id").alias("component_id"))
+    met = _buckets(merged)
+    large = met.where(F.col("size") > SMALL)
+    pairs = staged(_candidates(met).where(100 * F.col("fewer") >= percent * F.col("more")), "candidates")
+    sets = _needed_sets(documents, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")), words)
+    links = staged(_confirmed(sets, pairs, percent), "links")
+    parts = components(links)
+    divided = _divided(large, parts)
+    if not divided.isEmpty():
+        parts = components(links.union(staged(_block_links(sets, *_blocks(divided), percent), "links")))
     classes = merged.select("set_a", "set_b", "id").join(parts, "id", "left").select(
         "set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(classes, ["set_a", "set_b"], "left").select(

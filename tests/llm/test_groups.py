@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelake.llm import minhash, projections
@@ -102,3 +103,32 @@ def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch):
     assert all(got[i] == i or got[i] >= part[i] for i in got)
     assert sum(got[i] == part[i] for i in got) >= 0.98 * 700
     assert sum(compared) < 40 * 700 < len(linked)
+
+
+def test_thinly_linked_copies_are_all_found(spark, monkeypatch):
+    """A large group of copies made up for the test. Most pairs are less alike than
+    the limit, so that no single document is linked with many others."""
+    monkeypatch.setattr(minhash, "BLOCK", 1 << 15)  # so that the group is cut into blocks
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base = [rng.choice(vocabulary) for _ in range(200)]
+    texts = []
+    for _ in range(400):
+        copy = list(base)
+        for _ in range(rng.randrange(3, 9)):
+            copy[rng.randrange(200)] = rng.choice(vocabulary)
+        texts.append(copy)
+    sets = [{tuple(t[i : i + 5]) for i in range(196)} for t in texts]
+    linked = [(a, b) for a in range(400) for b in range(a) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    part = _smallest_reachable(range(400), linked)
+    got = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert 1 < len(set(part.values())) < 400
+    assert {r.doc_id: r.component_id for r in got.collect()} == part
+
+
+def test_common_shingles_equal_set_sizes():
+    rng = np.random.default_rng(2)
+    sides = [[np.unique(np.concatenate([rng.integers(0, 40, 20), rng.integers(100, 9000, n)])) for n in rng.integers(0, 90, size)]
+             for size in (70, 50)]
+    got = minhash.common_shingles(*[pa.array(s, pa.list_(pa.int64())) for s in sides])
+    assert got.tolist() == [[len(np.intersect1d(a, b)) for b in sides[1]] for a in sides[0]]
