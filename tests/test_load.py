@@ -1,5 +1,8 @@
 """Load jobs: counts, replay safety and split loads, on a fresh lake per test."""
 
+import datetime as dt
+import glob
+import os
 import tempfile
 
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import history as H
 from pricelake.plans import load as L
 from pricelake.plans.lake import Lake
+from pricelake.sources import records as Rec
 from pricelake.sources.tables import read_table
 
 
@@ -125,3 +129,21 @@ def test_late_half_is_judged_against_final_history(spark, sf001):
                   ["product_id", "competitor_id", "scraped_at"]).groupBy("product_id", "competitor_id")
               .agg(F.max("scraped_at").alias("scraped_at"), F.max("id").alias("id")).collect()}
     assert {k: v[0] for k, v in tail.items()} == {k: v[0] for k, v in newest.items()}
+
+
+def test_records_are_written_once(spark):
+    """A load of two records made up for the test, one of them without a name."""
+    lake = Lake(spark, tempfile.mkdtemp(prefix="pricelake-lake-"))
+    at = dt.datetime(2025, 1, 2)
+    rows = [(1, 1, "Shop", at, "a", "Lamp", 2.5, '{"x": 1, "y": [2]}'), (1, 2, "Shop", at, "b", " ", 2.5, '{"x": 3}')]
+    records = spark.createDataFrame(rows, "batch_id long, seq long, source string, scraped_at timestamp_ntz, source_id string, "
+                                          "name string, price double, attributes string")
+    for c in set(Rec.CONFORMED_COLUMNS) - set(records.columns):
+        records = records.withColumn(c, F.lit(None).cast("boolean" if c == "in_stock" else "string"))
+    result = L.load_records(lake, records, 50)
+    assert [(r.seq, r.name, r.attributes_json) for r in result.valid.collect()] == [(1, "Lamp", '{"x":1,"y":[2]}')]
+    assert [(r.seq, r.reject_reason) for r in result.invalid.collect()] == [(2, "blank_name")]
+    assert [r.attributes for r in lake.read("products").collect()] == ['{"x":1,"y":[2]}']
+    staged = glob.glob(os.path.join(lake.path, "_staging", "*", "*"))
+    whole = [p for p in staged if {"attributes", "attributes_json"} & set(spark.read.parquet(p).columns)]
+    assert len(whole) == 1
