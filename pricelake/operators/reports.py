@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators import series as S
+
 ALL = "All"
 HISTORY_COLUMNS = ["id", "product_id", "competitor_id", "price", "currency", "in_stock", "scraped_at"]
 
@@ -91,7 +93,7 @@ def prices_for_products(history: DataFrame, products: DataFrame, categories: Dat
                         names: Sequence[str] | None = (ALL,)) -> DataFrame:
     """Observations of the products that the category filter selects."""
     chosen = filter_by_category(products, categories, names).select(F.col("id").alias("product_id"))
-    return history.join(chosen, "product_id", "left_semi").select(*HISTORY_COLUMNS)
+    return history.join(chosen, "product_id", "left_semi").select(*[c for c in HISTORY_COLUMNS if c in history.columns])
 
 
 PRICES_FOR_PRODUCTS_SQL = """
@@ -102,17 +104,19 @@ SELECT ph.* FROM price_history ph WHERE ph.product_id IN (SELECT id FROM product
 def competitor_comparison(history: DataFrame, products: DataFrame, categories: DataFrame,
                           competitors: DataFrame, category_names: Sequence[str] | None = (ALL,),
                           competitor_names: Sequence[str] | None = (ALL,)) -> DataFrame:
-    """Latest observation of each filtered product per competitor, cheapest first."""
-    obs = prices_for_products(history, products, categories, category_names).join(
+    """Latest observation of each filtered product per competitor, cheapest first.
+
+    The history is reduced to one row per series before any join moves it.
+    """
+    newest = history.groupBy(*S.SERIES_KEYS).agg(*S.newest_row("id", "price", "in_stock", "scraped_at"))
+    obs = prices_for_products(newest, products, categories, category_names).join(
         _named_competitors(competitors), "competitor_id", "inner")
     if not _disabled(competitor_names):
         obs = obs.where(_listed("competitor_name", competitor_names))
-    newest = F.max(F.struct("scraped_at", "id", "price", "in_stock")).alias("_n")
-    latest = obs.groupBy("product_id", "competitor_name").agg(newest)
+    latest = obs.groupBy("product_id", "competitor_name").agg(*S.newest_row("price", "in_stock", "scraped_at"))
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return (latest.join(names, "product_id", "inner")
-            .select("product_id", "product_name", "competitor_name", "_n.price", "_n.in_stock",
-                    "_n.scraped_at")
+            .select("product_id", "product_name", "competitor_name", "price", "in_stock", "scraped_at")
             .orderBy("price", "product_id", "competitor_name"))
 
 

@@ -79,3 +79,18 @@ def test_search_is_unicode_case_insensitive(spark):
     assert [r.id for r in R.search_products(df, "CAFÉ").collect()] == [1]
     assert sorted(r.id for r in R.search_products(df, "Pro.").collect()) == [2, 4]
     assert R.search_products(df, "").count() == 4
+
+
+def test_comparison_aggregates_by_hashing_before_joins(spark):
+    """Newest rows need no sort of the history: the highest id wins among equal times."""
+    at = dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
+    rows = [(i, 1, 1, i % 97 / 2, i % 2 == 0, at + dt.timedelta(microseconds=step))
+            for i, step in [(5, 0), (9, 1), (7, 1), (1 << 60, 0)]]
+    history = spark.createDataFrame(
+        rows, "id long, product_id long, competitor_id long, price double, in_stock boolean, scraped_at timestamp_ntz")
+    history = history.withColumn("price", history["price"].cast("decimal(10,2)"))
+    products = spark.createDataFrame([(1, "S-1", "Lamp", 1)], "id long, sku string, name string, category_id long")
+    names = spark.createDataFrame([(1, "Shop")], "id long, name string")
+    out = R.competitor_comparison(history, products, names, names)
+    assert [(float(r.price), r.in_stock) for r in out.collect()] == [(4.5, False)]
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
