@@ -214,3 +214,17 @@ def test_dimensions(tables):
     for n, r in existing.items():
         if n not in sources:
             assert up[n].base_url == r.base_url
+
+
+@pytest.mark.parametrize("mode", ["patch", "bulk"])
+def test_patches_are_folded_once(spark, mode):
+    """The catalog is read in several parts, none of which folds the patches again."""
+    at = "timestamp_ntz'2024-01-01 00:00:00'"
+    products = spark.sql(f"select 1L id, 'S-1' sku, 'Lamp' name, 1L category_id, '{{\"a\":1}}' attributes, "
+                         f"1L source_competitor_id, {at} first_seen_at, {at} updated_at")
+    names = spark.createDataFrame([(1, "Home")], "id long, name string")
+    batch = spark.sql(f"select sku, 'New' name, 'Home' category, 'Home' source, {at} scraped_at, 1L batch_id, 1L seq, "
+                      "'{\"b\":2}' attributes_json from values ('S-1'), ('S-2') t(sku)")
+    out = M.upsert_catalog(products, names, names, batch, mode)
+    assert {r.sku: json.loads(r.attributes) for r in out.collect()} == {"S-1": {"a": 1, "b": 2}, "S-2": {"b": 2}}
+    assert "MapInPandas" not in out._jdf.queryExecution().executedPlan().toString()
