@@ -109,3 +109,38 @@ def test_stream_ingest_equals_batch(spark, sf001, order):
     for table in ("products", "price_history", "price_alerts", "categories"):
         one, other = ({tuple(r) for r in x.read(table).collect()} for x in (lake, batch_lake))
         assert one == other, table
+
+
+class _Kept(dict):
+    """Map state that counts how often it is written."""
+
+    writes = 0
+
+    def containsKey(self, key):
+        return key in self
+
+    def getValue(self, key):
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.writes += 1
+        self[key] = value
+
+
+def test_state_is_written_per_series_not_per_day(monkeypatch):
+    judge, day = SA._Judge(), 86_400_000_000
+    judge.starts, judge.points = _Kept(), _Kept()
+    points = [(i * day, i, 100 + i, True) for i in range(40)]
+    judged = list(judge._judged((1, 2), set(points)))
+    assert [(r[0], r[6]) for r in judged] == [(i, 99 + i if i else None) for i in range(40)]
+    assert judge.points.writes == 1
+    # Long series are cut, and rows that arrive late still meet their neighbours across blocks.
+    monkeypatch.setattr(SA, "MOST_POINTS", 4)
+    for late in (20 * day + 1, 5, 33 * day + 1, 50 * day):
+        before = max(p for p in points if p[0] < late)
+        after = min((p for p in points if p[0] > late), default=None)
+        new = (late, 1000 + late, 7, False)
+        found = {r[0]: r[6] for r in judge._judged((1, 2), {new})}
+        assert found == {new[1]: before[2]} | ({after[1]: 7} if after else {})
+        points.append(new)
+    assert max(len(block[0]) for block in judge.points.values()) <= 4
