@@ -144,3 +144,14 @@ def test_state_is_written_per_series_not_per_day(monkeypatch):
         assert found == {new[1]: before[2]} | ({after[1]: 7} if after else {})
         points.append(new)
     assert max(len(block[0]) for block in judge.points.values()) <= 4
+
+
+def test_ingest_report_parses_no_payload(spark, sf001):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="pricelake-stream-lake-"), base=sf001)
+    inbox = tempfile.mkdtemp(prefix="pricelake-inbox-")
+    body = '[{"id": 1, "title": "Lamp", "price": 2.5, "category": "home"}]'
+    spark.sql(f"select 1L payload_id, 'Shop' source, 'flat' feed, timestamp_ntz'2024-01-01 00:00:00' fetched_at, "
+              f"200 status_code, '{body}' body").write.mode("overwrite").parquet(inbox)
+    report = SI.stream_ingest(spark, inbox, lake)
+    assert [(r.source, r.payloads, r.products_loaded, r.prices_recorded) for r in report.collect()] == [("Shop", 1, 1, 1)]
+    assert "body" not in report._jdf.queryExecution().executedPlan().toString()
