@@ -147,3 +147,16 @@ def test_records_are_written_once(spark):
     staged = glob.glob(os.path.join(lake.path, "_staging", "*", "*"))
     whole = [p for p in staged if {"attributes", "attributes_json"} & set(spark.read.parquet(p).columns)]
     assert len(whole) == 1
+
+
+def test_raw_texts_are_not_shuffled(spark):
+    """Copies of a record count once; records that differ in a dropped text only count each."""
+    texts = ["long text", "long text", "other text"]
+    rows = [(1, 1, "Shop", dt.datetime(2024, 1, 1), "7", "Lamp", 2.5, "USD", "home", True, text, "u", "{}") for text in texts]
+    records = spark.createDataFrame(rows, "batch_id long, seq long, source string, scraped_at timestamp_ntz, source_id string, "
+                                    "name string, price double, currency string, category string, in_stock boolean, "
+                                    "description string, image_url string, attributes string")
+    judged = L.distinct_judged(records)
+    assert judged.count() == 2
+    exchange = judged._jdf.queryExecution().executedPlan().toString().split("Exchange")[1].splitlines()[0]
+    assert "_raw" in exchange and "image_url" not in exchange
