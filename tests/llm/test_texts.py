@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -78,6 +79,25 @@ def test_maximal_repeats_hold_all_occurrences():
     assert parents[4] == -1 and parents[6] == next(i for i, _, size, _ in groups if size == 4)
 
 
+def test_suffixes_of_many_near_copies_take_bounded_memory(monkeypatch):
+    rng = random.Random(3)
+    body = bytes(rng.choices(b"abcdefgh ", k=1400))
+    pieces = [bytes(rng.choice(b"xyz") if rng.random() < 0.01 else x for x in body) for _ in range(300)]
+    suffixes = sum(len(x) - 39 for x in pieces)
+    tracemalloc.start()
+    try:
+        found = repeats.suffix_groups(pieces[:60], 40)
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        repeats._repeats(pieces, 40, False)
+        assert tracemalloc.get_traced_memory()[1] - before < 250 * suffixes
+    finally:
+        tracemalloc.stop()
+    places = lambda groups: sorted((size, sorted(places)) for _, _, size, places in groups)
+    monkeypatch.setattr(repeats, "MOST_COPIED", 0)
+    assert places(repeats.suffix_groups(pieces[:60], 40)) == places(found)
+
+
 def test_quality_measures_and_ledger(spark):
     good = " ".join(f"word{i}" for i in range(80))
     rows = [(1, good), (2, None), (3, "a b c a b c d"), (4, "x # y\nx # y\n\nz"), (5, good.upper() + " !" * 30)]
