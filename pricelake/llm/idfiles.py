@@ -98,7 +98,8 @@ def read_ids(files: DataFrame, folder: str) -> DataFrame:
     sizes = files.select("path", "partition", "number", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
     before = sizes.select("path", (F.sum("n").over(W.orderBy("partition", "number")) - F.col("n")).alias("before"))
     placed = files.join(before, "path").select("path", "doc_ids", "lengths", "before")
-    return placed.repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    # By number, as Spark would join partitions with so few bytes and one task would decode many files.
+    return placed.repartitionByRange(max(1, files.count()), "before").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from pricelake.llm import idcoder
+from pricelake.llm import idcoder, idfiles
 from pricelake.llm.chat import format_conversations, read_conversations
 from pricelake.llm.idfiles import read_ids, write_ids
 from pricelake.llm.mixing import mix_sources
@@ -101,6 +102,12 @@ def test_rare_predictions_keep_a_part_of_the_range():
     assert (idcoder.decode(idcoder.encode(ids)) == ids).all()
 
 
+def test_files_keep_their_bytes():
+    ids = np.random.default_rng(4).zipf(1.4, 9000) % 60000
+    ids[3000:6000] = ids[:3000]
+    assert zlib.crc32(idcoder.encode(ids)) == 726673686
+
+
 def test_damage_is_noticed():
     data = bytearray(idcoder.encode(np.arange(5000) % 70))
     data[-40] ^= 1
@@ -129,6 +136,14 @@ def test_id_files_read_back_in_order(spark):
         start += r.n_tokens
 
 
+def test_small_files_are_decoded_in_tasks_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(idfiles, "IDS_PER_FILE", 1)
+    folder = shared_folder(spark, "ids")
+    files = write_ids(spark.createDataFrame([(i, "some words") for i in range(12)], "doc_id long, text string"), folder, default_tokenizer())
+    parts = read_ids(files, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert files.count() == len(parts) == 12
+
+
 def test_sequences_are_gapless_and_nearly_full(spark):
     rng = random.Random(1)
     lengths = sorted((rng.randrange(1, 100) for _ in range(3000)), reverse=True)
